@@ -100,7 +100,15 @@ def load_published(entities: DataFrame, kpi_values: DataFrame, indicators: Seque
     reported one and truncated to an integer.  No other year stands in.
     """
     codes = [c + spec.published_suffix for c in indicators]
-    published = (scan_observations(kpi_values, codes, periods, spec.published_endpoint)
+    published = scan_observations(kpi_values, codes, periods, spec.published_endpoint)
+    return published_cells(entities, published, indicators, periods, spec)
+
+
+def published_cells(entities: DataFrame, published_observations: DataFrame, indicators: Sequence[str],
+                    periods: Sequence[int], spec: Spec = DEFAULT_SPEC) -> DataFrame:
+    """The registered entity x year x indicator grid with the current published value."""
+    published = (published_observations
+                 .where(F.col("indicator").endswith(spec.published_suffix) & F.col("period").isin(list(periods)))
                  .select("entity_id", "period", base_name("indicator", spec.published_suffix).alias("indicator"),
                          to_publish_value("value").alias("current")))
     combos = F.array(*[F.struct(F.lit(p).cast("int").alias("period"), F.lit(k).alias("indicator"))

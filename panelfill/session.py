@@ -34,3 +34,10 @@ def new_run_folder(spark: SparkSession, job: str) -> str:
     """A folder no earlier run used: ``<shared>/panelfill/<job>/<stamp>-<id>``."""
     stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
     return f"{shared_folder(spark)}/panelfill/{job}/{stamp}-{uuid.uuid4().hex[:8]}"
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists on the storage Spark writes to (any Hadoop file system)."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
