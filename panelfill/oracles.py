@@ -16,7 +16,7 @@ import re
 from importlib import resources
 
 PACKAGES = ("sources", "operators", "plans", "streaming")
-_PLACEHOLDER = re.compile(r"\{\{\s*([a-z_]+)(?:\((.*?)\)|:([a-z_]+))?\s*\}\}")
+_PLACEHOLDER = re.compile(r"\{\{\s*([a-z_0-9]+)(?:\((.*?)\)|:([a-z_0-9]+))?\s*\}\}")
 # The value parse: a trimmed signed decimal (fraction, exponent optional), or true/false.
 _PARSE = ("(CASE WHEN regexp_full_match(trim({x}), '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?') "
           "THEN TRY_CAST(trim({x}) AS DOUBLE) WHEN lower(trim({x})) = 'true' THEN 1.0 "
