@@ -34,6 +34,7 @@ from panelfill.sources.codebook import IndicatorClasses
 from panelfill.spec import DEFAULT_SPEC, Spec
 
 KEYS = ["entity_id", "indicator", "target"]
+ENTRIES = "array<struct<target:int,indicator:string,period:int,value:double,submitted:int,gov_submitted:int>>"
 
 
 def class_of(classes: IndicatorClasses, indicator: Column | str = "indicator") -> Column:
@@ -68,21 +69,31 @@ def fill_inputs(entities: DataFrame, observations: DataFrame, classes: Indicator
 
     grid = entities.select("entity_id", F.inline(_combos(targets, indicators)), F.lit(True).alias("registered"))
 
-    covers = F.filter(literal_array(targets), lambda t: (t >= period) & (t - period <= lookback))
-    history = (observations
-               .where(F.col("indicator").isin(indicators) & value.isNotNull()
-                      & period.between(targets[0] - lookback, targets[-1]))
-               .select("entity_id", "indicator", "period", "value", F.explode(covers).alias("target")))
-
+    # One pass over the observations emits both row kinds, so the landed
+    # values are scanned and reduced to cells once: a reported value feeds
+    # each target whose window covers its year; a flag at a target is copied
+    # to every imputable indicator of that target.
+    code = F.col("indicator")
     flag = flag_value("value")
-    flags = (observations
-             .where(F.col("indicator").isin(spec.submitted_flag, spec.section_flag) & period.isin(targets))
-             .select("entity_id", period.alias("target"),
-                     F.when(F.col("indicator") == spec.submitted_flag, flag).alias("submitted"),
-                     F.when(F.col("indicator") == spec.section_flag, flag).alias("gov_submitted"),
-                     F.explode(literal_array(indicators)).alias("indicator")))
-
-    rows = grid.unionByName(history, allowMissingColumns=True).unionByName(flags, allowMissingColumns=True)
+    no_int, no_double = F.lit(None).cast("int"), F.lit(None).cast("double")
+
+    def entry(target, indicator, p, v, sub, gov):
+        return F.struct(target.alias("target"), indicator.alias("indicator"), p.alias("period"),
+                        v.alias("value"), sub.alias("submitted"), gov.alias("gov_submitted"))
+
+    covers = F.filter(literal_array(targets), lambda t: (t >= period) & (t - period <= lookback))
+    as_history = F.transform(covers, lambda t: entry(t, code, period, value, no_int, no_int))
+    as_flag = F.transform(literal_array(indicators), lambda k: entry(
+        period, k, F.lit(None).cast("int"), no_double,
+        F.when(code == spec.submitted_flag, flag), F.when(code == spec.section_flag, flag)))
+    entries = (F.when(code.isin(indicators) & value.isNotNull(), as_history)
+               .when(code.isin(spec.submitted_flag, spec.section_flag) & period.isin(targets), as_flag))
+    cells = (observations
+             .where(code.isin(indicators + [spec.submitted_flag, spec.section_flag])
+                    & period.between(targets[0] - lookback, targets[-1]))
+             .select("entity_id", F.inline(F.coalesce(entries, F.array().cast(ENTRIES)))))
+
+    rows = grid.unionByName(cells, allowMissingColumns=True)
     if forced is not None:
         rows = rows.unionByName(
             forced.select("entity_id", F.inline(_combos(targets, indicators)), F.lit(True).alias("forced")),
