@@ -31,33 +31,32 @@ def entity_period_grid(entities: DataFrame, years: Sequence[int] = DEFAULT_SPEC.
                     row_key("entity_id", "period").alias("row_key"), "zone", "country"))
 
 
-def panel_pairs(entities: DataFrame, observations: DataFrame, years: Sequence[int]) -> DataFrame:
-    """(entity, year) pairs of the panel: registered x years, plus unregistered reporters.
-
-    ``observations`` must already be restricted to the loaded indicators and
-    years.  Unregistered reporters keep their code with ``in_registry`` false.
-    """
-    registered = entities.select("entity_id", F.explode(literal_array([int(y) for y in years])).alias("period"),
-                                 F.lit(True).alias("in_registry"))
-    reported = observations.select("entity_id", "period").distinct()
-    outsiders = (reported.join(entities.select("entity_id"), "entity_id", "left_anti")
-                 .withColumn("in_registry", F.lit(False)))
-    return registered.unionByName(outsiders)
-
-
 def load_panel(entities: DataFrame, observations: DataFrame, indicators: Sequence[str],
-               years: Sequence[int] = DEFAULT_SPEC.years) -> DataFrame:
+               years: Sequence[int] = DEFAULT_SPEC.years, column: str = "value") -> DataFrame:
     """The reported panel in long form: one row per pair and indicator, value or NULL.
 
     Every registered entity gets every year; an unregistered code gets the
     years it reported.  Indicators nothing was landed for are still rows.
+
+    Built as pivot -> full outer join -> unpivot: the cells are pivoted to
+    one row per (entity, year), joined with the registered grid on the same
+    keys (so the pivot's partitioning is reused), and expanded back to one
+    row per indicator.  The landed values are scanned once.  ``column``
+    picks what the cells carry: the parsed ``value`` or the current text
+    ``raw``.
     """
-    obs = (observations.where(F.col("indicator").isin(list(indicators)) & F.col("period").isin(list(years)))
-           .select("entity_id", "period", "indicator", "value"))
-    grid = panel_pairs(entities, obs, years).select(
-        "entity_id", "period", "in_registry", F.explode(literal_array(indicators)).alias("indicator"))
-    return (grid.join(obs, ["entity_id", "period", "indicator"], "left")
-            .select("entity_id", "period", "indicator", "value", "in_registry"))
+    codes = list(indicators)
+    obs = observations.where(F.col("indicator").isin(codes) & F.col("period").isin(list(years)))
+    wide = obs.groupBy("entity_id", "period").agg(
+        *[F.max(F.when(F.col("indicator") == k, F.col(column))).alias(f"c{i}") for i, k in enumerate(codes)])
+    registered = entities.select("entity_id", F.explode(literal_array([int(y) for y in years])).alias("period"),
+                                 F.lit(True).alias("in_registry"))
+    cells = F.array(*[F.struct(F.lit(k).alias("indicator"), F.col(f"c{i}").alias(column))
+                      for i, k in enumerate(codes)])
+    return (registered.join(wide, ["entity_id", "period"], "full")
+            .select("entity_id", "period", F.coalesce(F.col("in_registry"), F.lit(False)).alias("in_registry"),
+                    F.inline(cells))
+            .select("entity_id", "period", "indicator", column, "in_registry"))
 
 
 def history_window(panel: DataFrame, target: int = DEFAULT_SPEC.target,

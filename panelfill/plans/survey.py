@@ -59,11 +59,7 @@ class Survey:
     def panel_text(self, years: Sequence[int]) -> DataFrame:
         """The long panel with the current text (``raw``) instead of the parsed value."""
         indicators = self.classes.loaded
-        obs = self.observations(indicators, years)
-        grid = pnl.panel_pairs(self.entities, obs, years).select(
-            "entity_id", "period", "in_registry", F.explode(pnl.literal_array(indicators)).alias("indicator"))
-        return grid.join(obs.select("entity_id", "period", "indicator", "raw"),
-                         ["entity_id", "period", "indicator"], "left")
+        return pnl.load_panel(self.entities, self.observations(indicators, years), indicators, years, column="raw")
 
     def published(self, periods: Sequence[int]) -> DataFrame:
         return pnl.load_published(self.entities, self.tables.kpi_values, self.classes.imputable, periods, self.spec)
