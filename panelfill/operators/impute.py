@@ -58,7 +58,7 @@ def fill_inputs(entities: DataFrame, observations: DataFrame, classes: Indicator
     Columns: ``entity_id, indicator, target, class, reported, mean, carry,
     submitted, gov_submitted, forced``.  ``reported`` is the value at the
     target, ``mean`` the average and ``carry`` the latest of the values in
-    the lookback years before it, ``submitted``/``gov_submitted`` the flags
+    the lookback years before it (``carry_period`` its year), ``submitted``/``gov_submitted`` the flags
     at the target (1, 0 or NULL).  ``forced`` marks entities of ``forced``
     (a DataFrame with ``entity_id``) whose gaps are filled whatever the flags.
     """
@@ -107,12 +107,13 @@ def fill_inputs(entities: DataFrame, observations: DataFrame, classes: Indicator
                  F.max(F.when(period == F.col("target"), value)).alias("reported"),
                  F.avg(F.when(before, value)).alias("mean"),
                  F.max_by(value, F.when(before & value.isNotNull(), period)).alias("carry"),
+                 F.max(F.when(before & value.isNotNull(), period)).alias("carry_period"),
                  F.max("submitted").alias("submitted"),
                  F.max("gov_submitted").alias("gov_submitted"),
                  F.coalesce(F.max("forced"), F.lit(False)).alias("forced"))
             .where(F.col("registered"))
             .select("entity_id", "indicator", "target", class_of(classes).alias("class"),
-                    "reported", "mean", "carry", "submitted", "gov_submitted", "forced"))
+                    "reported", "mean", "carry", "carry_period", "submitted", "gov_submitted", "forced"))
 
 
 def not_submitted(flag: str = "submitted") -> Column:

@@ -362,6 +362,17 @@ def imputation_share_by_zone(spark: SparkSession, folder: str, target: int = T)
     return rep.imputation_share_by_zone(s.imputed(target), s.entities)
 
 
+def carry_age(spark: SparkSession, folder: str, target: int = T) -> DataFrame:
+    """Carried target-year cells with the year their value came from and its age."""
+    return rep.carry_age(Survey(spark, folder).fill_inputs([target]))
+
+
+def imputation_sources_by_year(spark: SparkSession, folder: str,
+                               years: Sequence[int] = tuple(range(2019, 2024))) -> DataFrame:
+    """Per year and indicator: cells reported, filled by mean, carried or missing."""
+    return rep.imputation_sources_by_year(imp.impute(Survey(spark, folder).fill_inputs(list(years))))
+
+
 def late_reports(spark: SparkSession, folder: str) -> DataFrame:
     """Cells first landed more than a year after their reporting year closed."""
     return hist.late_reports(Survey(spark, folder).tables.kpi_values)

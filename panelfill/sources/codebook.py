@@ -94,7 +94,18 @@ def indicator_classes(codebook: DataFrame, spec: Spec = DEFAULT_SPEC) -> Indicat
     for r in rows:
         by_class[r["class"]].append(r["indicator"])
         types[r["indicator"]] = r["type"]
-    return IndicatorClasses(*(tuple(sorted(by_class[c])) for c in spec.classes), types=types)
+    def ordered(name: str) -> tuple[str, ...]:
+        # Listed codes keep the survey's order after the note-selected ones;
+        # metadata puts the submission flags first, other flags, then dates.
+        codes = by_class[name]
+        fixed = {"reach": spec.reach_extra, "governance": spec.governance, "finance": spec.finance}.get(name, ())
+        if name == "metadata":
+            lead = [c for c in (spec.submitted_flag, spec.section_flag) if c in codes]
+            rest = sorted(set(codes) - set(lead), key=lambda c: (types.get(c) != "flag", c))
+            return tuple(lead + rest)
+        return tuple(sorted(c for c in codes if c not in fixed) + [c for c in fixed if c in codes])
+
+    return IndicatorClasses(*(ordered(c) for c in spec.classes), types=types)
 
 
 def literal_classes(spark: SparkSession, classes: IndicatorClasses) -> DataFrame:
