@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 
 from panelfill.functions.values import flag_value
 from panelfill.operators.panel import literal_array
+from panelfill.session import shared_folder
 from panelfill.sources.codebook import IndicatorClasses
 from panelfill.spec import DEFAULT_SPEC, Spec
 
@@ -235,12 +236,16 @@ def impute_whole_column(panel: DataFrame, flags_at_target: DataFrame, classes: I
 
     The gates are one row per indicator (bounded by the codebook), so they
     are broadcast; the series windows are partitioned by entity and indicator.
+    Each gate is an aggregate over the rows it then filters, so the panel and
+    the first pass are checkpointed to the shared folder: both are read
+    twice, and recomputing them would redo every scan above them.
     """
     limit = spec.lookback
     cls = class_of(classes)
+    shared_folder(panel.sparkSession)
     base = (panel.select("entity_id", "period", "indicator", "value")
             .join(flags_at_target, "entity_id", "left")
-            .withColumn("class", cls))
+            .withColumn("class", cls)).checkpoint()
     at_target = F.col("period") == target
 
     gate1 = (base.groupBy("indicator")
@@ -255,6 +260,7 @@ def impute_whole_column(panel: DataFrame, flags_at_target: DataFrame, classes: I
         .when(open1 & F.col("class").isin("governance", "finance"), F.coalesce(F.col("value"), carry1))
         .otherwise(F.col("value")))
 
+    step = step.checkpoint()
     reopen = F.col("submitted").eqNullSafe(1) & not_submitted("gov_submitted")
     gate2 = (step.where(F.col("class") == "governance").groupBy("indicator")
              .agg(F.bool_or(at_target & F.col("v1").isNull() & reopen).alias("reopen")))
