@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelfill.functions.values import flag_value
-from panelfill.operators.panel import literal_array
+from panelfill.operators.panel import literal_array, union_batches
 from panelfill.session import shared_folder
 from panelfill.sources.codebook import IndicatorClasses
 from panelfill.spec import DEFAULT_SPEC, Spec
@@ -94,13 +94,11 @@ def fill_inputs(entities: DataFrame, observations: DataFrame, classes: Indicator
                     & period.between(targets[0] - lookback, targets[-1]))
              .select("entity_id", F.inline(F.coalesce(entries, F.array().cast(ENTRIES)))))
 
-    rows = grid.unionByName(cells, allowMissingColumns=True)
     if forced is not None:
-        rows = rows.unionByName(
-            forced.select("entity_id", F.inline(_combos(targets, indicators)), F.lit(True).alias("forced")),
-            allowMissingColumns=True)
+        rows = union_batches(grid, cells, forced.select(
+            "entity_id", F.inline(_combos(targets, indicators)), F.lit(True).alias("forced")))
     else:
-        rows = rows.withColumn("forced", F.lit(None).cast("boolean"))
+        rows = union_batches(grid, cells).withColumn("forced", F.lit(None).cast("boolean"))
 
     before = period < F.col("target")
     return (rows.groupBy(*KEYS)

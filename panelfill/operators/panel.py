@@ -31,6 +31,36 @@ def entity_period_grid(entities: DataFrame, years: Sequence[int] = DEFAULT_SPEC.
                     row_key("entity_id", "period").alias("row_key"), "zone", "country"))
 
 
+def union_batches(*frames: DataFrame) -> DataFrame:
+    """Union by column name; a column absent from a frame is NULL there."""
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f, allowMissingColumns=True)
+    return out
+
+
+def align_columns(df: DataFrame, columns: Sequence[str], dtype: str = "double") -> DataFrame:
+    """Add the listed columns a wide frame lacks, as typed NULL columns."""
+    missing = [c for c in columns if c not in df.columns]
+    return df.select("*", *[F.lit(None).cast(dtype).alias(c) for c in missing])
+
+
+def unpivot_cells(wide: DataFrame, ids: Sequence[str], indicators: Sequence[str],
+                  value: str = "value") -> DataFrame:
+    """Wide to long: one row per id and indicator, blank cells included."""
+    return wide.unpivot(list(ids), list(indicators), "indicator", value)
+
+
+def complete_panel(grid: DataFrame, wide: DataFrame, keys: Sequence[str] = ("entity_id", "period")) -> DataFrame:
+    """Full outer join of the entity grid with the wide reported rows.
+
+    Silent registered entities keep their grid rows; reporters missing from
+    the registry keep their code with ``in_registry`` false.
+    """
+    return (grid.join(wide, list(keys), "full")
+            .withColumn("in_registry", F.coalesce(F.col("in_registry"), F.lit(False))))
+
+
 def load_panel(entities: DataFrame, observations: DataFrame, indicators: Sequence[str],
                years: Sequence[int] = DEFAULT_SPEC.years, column: str = "value") -> DataFrame:
     """The reported panel in long form: one row per pair and indicator, value or NULL.
@@ -48,15 +78,11 @@ def load_panel(entities: DataFrame, observations: DataFrame, indicators: Sequenc
     codes = list(indicators)
     obs = observations.where(F.col("indicator").isin(codes) & F.col("period").isin(list(years)))
     wide = obs.groupBy("entity_id", "period").agg(
-        *[F.max(F.when(F.col("indicator") == k, F.col(column))).alias(f"c{i}") for i, k in enumerate(codes)])
+        *[F.max(F.when(F.col("indicator") == k, F.col(column))).alias(k) for k in codes])
     registered = entities.select("entity_id", F.explode(literal_array([int(y) for y in years])).alias("period"),
                                  F.lit(True).alias("in_registry"))
-    cells = F.array(*[F.struct(F.lit(k).alias("indicator"), F.col(f"c{i}").alias(column))
-                      for i, k in enumerate(codes)])
-    return (registered.join(wide, ["entity_id", "period"], "full")
-            .select("entity_id", "period", F.coalesce(F.col("in_registry"), F.lit(False)).alias("in_registry"),
-                    F.inline(cells))
-            .select("entity_id", "period", "indicator", column, "in_registry"))
+    panel = unpivot_cells(complete_panel(registered, wide), ["entity_id", "period", "in_registry"], codes, column)
+    return panel.select("entity_id", "period", "indicator", column, "in_registry")
 
 
 def history_window(panel: DataFrame, target: int = DEFAULT_SPEC.target,

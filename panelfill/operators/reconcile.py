@@ -52,13 +52,17 @@ def material_changes(preview: DataFrame, indicator: str | None = None) -> DataFr
     return rows.where(~trivial)
 
 
+def indicator_totals(cells: DataFrame, indicators: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """Sum per listed indicator of each column, blanks ignored; an all-blank sum is 0."""
+    sums = cells.groupBy("indicator").agg(*[F.sum(c).alias(c) for c in columns])
+    listed = cells.sparkSession.range(1).select(F.explode(literal_array(indicators)).alias("indicator"))
+    return (listed.join(sums, "indicator", "left")
+            .select("indicator", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in columns]))
+
+
 def reconcile_totals(diff: DataFrame, indicators: Sequence[str]) -> DataFrame:
     """Per indicator: published total, new total, difference and percent change."""
-    totals = diff.groupBy("indicator").agg(F.sum("current").alias("p"), F.sum("new").alias("n"))
-    spark = diff.sparkSession
-    listed = spark.range(1).select(F.explode(literal_array(indicators)).alias("indicator"))
-    p = F.coalesce(F.col("p"), F.lit(0)).cast("bigint")
-    n = F.coalesce(F.col("n"), F.lit(0)).cast("bigint")
-    return (listed.join(totals, "indicator", "left")
-            .select("indicator", p.alias("published_total"), n.alias("new_total"),
-                    (n - p).alias("difference"), percent_change(n, p).alias("percent")))
+    totals = indicator_totals(diff, indicators, ["current", "new"])
+    p, n = F.col("current"), F.col("new")
+    return totals.select("indicator", p.alias("published_total"), n.alias("new_total"),
+                         (n - p).alias("difference"), percent_change(n, p).alias("percent"))

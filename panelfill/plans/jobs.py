@@ -24,28 +24,34 @@ from panelfill.sources.audit_logs import read_audit_logs as _read_audit_logs
 from panelfill.sources.codebook import indicator_counts as _indicator_counts
 from panelfill.sources.failures import scan_failures as _scan_failures
 from panelfill.plans.survey import Survey
+from panelfill.session import new_run_folder, save_table
 from panelfill.spec import DEFAULT_SPEC
 
 T = DEFAULT_SPEC.target
 USER = "imputation"
 
 
+def _written(df: DataFrame, job: str, out: str | None, partition_by: str | None = None) -> DataFrame:
+    """Write a job's table into ``out`` (default: a new run folder) and return it read back."""
+    return save_table(df, out or new_run_folder(df.sparkSession, job), partition_by)
+
+
 # -- sources ------------------------------------------------------------------
-def scan_entities(spark: SparkSession, folder: str) -> DataFrame:
-    """The registry: one current row per entity code."""
-    return Survey(spark, folder).entities
+def scan_entities(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """The registry: one current row per entity code, written as the entity table."""
+    return _written(Survey(spark, folder).entities, "entities", out)
 
 
 def scan_observations(spark: SparkSession, folder: str, indicators: Sequence[str] | None = None,
-                      years: Sequence[int] | None = None) -> DataFrame:
-    """Current reported text, parsed value and row count of every landed cell."""
-    return Survey(spark, folder).observations(indicators, years)
+                      years: Sequence[int] | None = None, out: str | None = None) -> DataFrame:
+    """Current reported text, parsed value and row count of every landed cell, written as the observation table."""
+    return _written(Survey(spark, folder).observations(indicators, years), "observations", out)
 
 
-def scan_failures(spark: SparkSession, folder: str) -> DataFrame:
-    """Failed value requests and broken registry pages."""
+def scan_failures(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Failed value requests and broken registry pages, written as the failure table."""
     s = Survey(spark, folder)
-    return _scan_failures(s.tables.kpi_requests, s.tables.entity_pages)
+    return _written(_scan_failures(s.tables.kpi_requests, s.tables.entity_pages), "failures", out)
 
 
 def classify_indicators(spark: SparkSession, folder: str) -> DataFrame:
@@ -86,12 +92,12 @@ def history_window(spark: SparkSession, folder: str, target: int = T,
     return Survey(spark, folder).panel(list(range(target - lookback, target + 1)))
 
 
-def coerce_numeric_cells(spark: SparkSession, folder: str) -> DataFrame:
-    """Quarantine: landed number and flag values whose text does not parse."""
+def coerce_numeric_cells(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Quarantine: landed number and flag values whose text does not parse, written as a table."""
     s = Survey(spark, folder)
     codes = (s.tables.codebook.where(F.col("kpi_type").isin("number", "flag"))
              .select("kpi_code").collect())
-    return pnl.coerce_numeric_cells(s.tables.kpi_values, [r[0] for r in codes])
+    return _written(pnl.coerce_numeric_cells(s.tables.kpi_values, [r[0] for r in codes]), "quarantine", out)
 
 
 def coerce_numeric_columns(spark: SparkSession, folder: str) -> DataFrame:
@@ -175,8 +181,14 @@ def prepare_target_year(spark: SparkSession, folder: str, target: int = T) -> Da
     return Survey(spark, folder).prepared(target)
 
 
-def impute_all_years(spark: SparkSession, folder: str, years: Sequence[int] = tuple(range(2019, 2024))) -> DataFrame:
-    """Prepared cells of every year, each imputed as its own target, in one pass."""
+def impute_all_years(spark: SparkSession, folder: str, years: Sequence[int] = tuple(range(2019, 2024)),
+                     out: str | None = None) -> DataFrame:
+    """Prepared cells of every year, each imputed as its own target, in one pass; written by year."""
+    return _written(backfill(spark, folder, years), "impute_all_years", out, "period")
+
+
+def backfill(spark: SparkSession, folder: str, years: Sequence[int] = tuple(range(2019, 2024))) -> DataFrame:
+    """The back-fill of ``impute_all_years`` as a lazy DataFrame."""
     s = Survey(spark, folder)
     filled = imp.impute(s.fill_inputs(list(years)))
     return filled.select("entity_id", F.col("target").alias("period"), "indicator",
@@ -232,14 +244,14 @@ def imputation_impact(spark: SparkSession, folder: str, target: int = T) -> Data
 
 # -- publishing ---------------------------------------------------------------
 def publish_requests(spark: SparkSession, folder: str, target: int = T, user: str = USER,
-                     changed_only: bool = True) -> DataFrame:
-    """The outbox: one request per changed cell, blanks clearing published cells."""
-    return Survey(spark, folder).requests(target, user, changed_only)
+                     changed_only: bool = True, out: str | None = None) -> DataFrame:
+    """The outbox: one request per changed cell, blanks clearing published cells; written by year."""
+    return _written(Survey(spark, folder).requests(target, user, changed_only), "outbox", out, "year")
 
 
 def skip_zeros(spark: SparkSession, folder: str, target: int = T, user: str = USER) -> DataFrame:
     """The outbox without zero values; clears still go out."""
-    return pub.skip_zeros(publish_requests(spark, folder, target, user))
+    return pub.skip_zeros(Survey(spark, folder).requests(target, user))
 
 
 def publish_estimate(spark: SparkSession, folder: str, target: int = T,
@@ -250,15 +262,16 @@ def publish_estimate(spark: SparkSession, folder: str, target: int = T,
                                 seconds_per_request)
 
 
-def apply_publish(spark: SparkSession, folder: str, target: int = T) -> DataFrame:
-    """Published target-year cells after the outbox is applied (an upsert by cell)."""
+def apply_publish(spark: SparkSession, folder: str, target: int = T, out: str | None = None) -> DataFrame:
+    """Published target-year cells after the outbox is applied (an upsert by cell), as a new snapshot."""
     s = Survey(spark, folder)
-    return pub.apply_publish(s.published([target]), s.requests(target, USER), target, s.spec)
+    snapshot = pub.apply_publish(s.published([target]), s.requests(target, USER), target, s.spec)
+    return _written(snapshot, "published_snapshot", out)
 
 
-def publish_failures(spark: SparkSession, folder: str) -> DataFrame:
-    """Requests of earlier runs the server refused."""
-    return pub.publish_failures(Survey(spark, folder).tables.post_results)
+def publish_failures(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Requests of earlier runs the server refused, written as the failure table."""
+    return _written(pub.publish_failures(Survey(spark, folder).tables.post_results), "publish_failures", out)
 
 
 def write_audit_log(spark: SparkSession, folder: str, target: int = T,
@@ -266,7 +279,7 @@ def write_audit_log(spark: SparkSession, folder: str, target: int = T,
     """Write the run's audit file and return its lines."""
     from panelfill.session import new_run_folder
     run_ts = run_ts or _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None, microsecond=0)
-    requests = publish_requests(spark, folder, target)
+    requests = Survey(spark, folder).requests(target, USER)
     out = out or new_run_folder(spark, "audit_log")
     path = pub.write_audit_log(requests, target, run_ts, out)
     from panelfill.sources.audit_logs import read_audit_files

@@ -21,7 +21,7 @@ from panelfill.operators import publish as pub
 from panelfill.operators import reconcile as rec
 from panelfill.plans.ingest import IncrementalObservations
 from panelfill.plans.survey import Survey
-from panelfill.session import new_run_folder
+from panelfill.session import new_run_folder, save_table
 from panelfill.sources.failures import scan_failures
 from panelfill.spec import DEFAULT_SPEC
 
@@ -34,11 +34,7 @@ def _now() -> _dt.datetime:
 
 
 def _save(df: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
-    writer = df.write.mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(partition_by)
-    writer.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return save_table(df, path, partition_by)
 
 
 def _quarantine(s: Survey) -> DataFrame:

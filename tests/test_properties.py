@@ -95,7 +95,7 @@ def test_flagship_plan_scans_values_once_with_pushed_filters_and_no_python(spark
 
 
 def test_multi_year_backfill_still_scans_values_once(spark, small):
-    assert len(_scans(_plan(jobs.impute_all_years(spark, small)), "kpi_values")) == 1
+    assert len(_scans(_plan(jobs.backfill(spark, small)), "kpi_values")) == 1
 
 
 def test_audit_file_round_trip(spark, small, tmp_path):
