@@ -60,9 +60,14 @@ def publish_failures(post_results: DataFrame, spec: Spec = DEFAULT_SPEC) -> Data
                     F.col("don_code").alias("entity_id"), "year", "status", "message", "posted_at"))
 
 
+def wall_clock(ts: _dt.datetime) -> F.Column:
+    """A ``timestamp_ntz`` literal with exactly this wall-clock time, whatever the zones."""
+    return F.lit(ts.replace(tzinfo=None).isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def audit_rows(requests: DataFrame, target: int, run_ts: _dt.datetime) -> DataFrame:
     """The audit lines of a run: entity, published code, and the value as plain integer text."""
-    ts = F.lit(run_ts).cast("timestamp_ntz")
+    ts = wall_clock(run_ts)
     return requests.select(run_stamp(target, ts).alias("file_name"),
                            F.col("don_code").alias("entity_id"), F.col("kpicode").alias("indicator"),
                            F.coalesce(F.col("value").cast("string"), F.lit("")).alias("value"))
@@ -121,9 +126,10 @@ def publish_resume(requests: DataFrame, post_results: DataFrame, run_start: _dt.
     start with the same value: the trimmed text is '' for a clear, or else
     the integer's own text.  Refused requests and other values stay.
     """
-    accepted = (post_results.where((F.col("status") == 200)
-                                   & (F.col("posted_at") >= F.lit(run_start).cast("timestamp_ntz")))
-                .select("kpicode", "year", "don_code", F.trim(F.col("value")).alias("text")))
+    # Distinct (cell, text) first: a cell accepted by many runs is then one
+    # row per value, not a hot join key.
+    accepted = (post_results.where((F.col("status") == 200) & (F.col("posted_at") >= wall_clock(run_start)))
+                .select("kpicode", "year", "don_code", F.trim(F.col("value")).alias("text")).distinct())
     r, a = requests.alias("r"), accepted.alias("a")
     sent_text = F.coalesce(F.col("r.value").cast("string"), F.lit(""))
     same = ((F.col("r.kpicode") == F.col("a.kpicode")) & (F.col("r.year") == F.col("a.year"))

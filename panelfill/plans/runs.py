@@ -56,7 +56,7 @@ def _ingest(s: Survey, years: Sequence[int], out: str) -> tuple[DataFrame, DataF
 def _accepted(requests: DataFrame, post_results: DataFrame) -> DataFrame:
     """Requests the request history shows accepted with the same value."""
     ok = (post_results.where(F.col("status") == 200)
-          .select("kpicode", "year", "don_code", F.trim(F.col("value")).alias("text")))
+          .select("kpicode", "year", "don_code", F.trim(F.col("value")).alias("text")).distinct())
     sent = F.coalesce(F.col("value").cast("string"), F.lit(""))
     return (requests.withColumn("text", sent)
             .join(ok, ["kpicode", "year", "don_code", "text"], "left_semi").drop("text"))
