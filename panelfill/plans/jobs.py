@@ -20,7 +20,7 @@ from panelfill.operators import prepare as prep
 from panelfill.operators import publish as pub
 from panelfill.operators import reconcile as rec
 from panelfill.operators import reports as rep
-from panelfill.sources.audit_logs import read_audit_logs as _read_audit_logs
+from panelfill.sources.audit_logs import read_audit_files, read_audit_logs as _read_audit_logs
 from panelfill.sources.codebook import indicator_counts as _indicator_counts
 from panelfill.sources.failures import scan_failures as _scan_failures
 from panelfill.plans.survey import Survey
@@ -277,12 +277,10 @@ def publish_failures(spark: SparkSession, folder: str, out: str | None = None) -
 def write_audit_log(spark: SparkSession, folder: str, target: int = T,
                     run_ts: _dt.datetime | None = None, out: str | None = None) -> DataFrame:
     """Write the run's audit file and return its lines."""
-    from panelfill.session import new_run_folder
     run_ts = run_ts or _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None, microsecond=0)
     requests = Survey(spark, folder).requests(target, USER)
     out = out or new_run_folder(spark, "audit_log")
     path = pub.write_audit_log(requests, target, run_ts, out)
-    from panelfill.sources.audit_logs import read_audit_files
     return (read_audit_files(spark, path)
             .select(F.lit(path.rsplit("/", 1)[-1]).alias("file_name"), "entity_id", "indicator",
                     F.coalesce(F.col("value").cast("string"), F.lit("")).alias("value")))

@@ -12,6 +12,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelfill.functions.values import flag_value
 from panelfill.operators import impute as imp
 from panelfill.operators import panel as pnl
 from panelfill.operators import prepare as prep
@@ -91,9 +92,8 @@ class Survey:
     def requests(self, target: int, user: str, changed_only: bool = True) -> DataFrame:
         return pub.publish_requests(self.diff(target), target, user, changed_only, self.spec)
 
-    def flags_at(self, target: int, entity_ids: DataFrame | None = None) -> DataFrame:
+    def flags_at(self, target: int) -> DataFrame:
         """``entity_id, submitted, gov_submitted`` at a year, for every reporting entity."""
-        from panelfill.functions.values import flag_value
         s, g = self.spec.submitted_flag, self.spec.section_flag
         obs = self.observations([s, g], [target])
         return (obs.groupBy("entity_id")
