@@ -384,6 +384,19 @@ def imputation_sources_by_year(spark: SparkSession, folder: str,
     return rep.imputation_sources_by_year(imp.impute(Survey(spark, folder).fill_inputs(list(years))))
 
 
+def override_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Standing overrides whose cell has since received a reported value."""
+    s = Survey(spark, folder)
+    return hist.override_drift(s.tables.manual_overrides, s.tables.kpi_values, s.entities, s.classes.imputable,
+                               s.spec)
+
+
+def entity_reporting_streaks(spark: SparkSession, folder: str, target: int = T) -> DataFrame:
+    """Per registered entity: years reported, the latest one, and years silent up to the target."""
+    s = Survey(spark, folder)
+    return hist.entity_reporting_streaks(s.panel(indicators=s.classes.imputable), target)
+
+
 def late_reports(spark: SparkSession, folder: str) -> DataFrame:
     """Cells first landed more than a year after their reporting year closed."""
     return hist.late_reports(Survey(spark, folder).tables.kpi_values)
