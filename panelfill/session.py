@@ -55,3 +55,13 @@ def save_table(df: DataFrame, path: str, partition_by: str | None = None) -> Dat
         writer = writer.partitionBy(partition_by)
     writer.parquet(path)
     return df.sparkSession.read.parquet(path).select(*[F.col(c).cast(t).alias(c) for c, t in df.dtypes])
+
+
+def child_folders(spark: SparkSession, path: str) -> list[str]:
+    """Full paths of the folders directly under ``path`` (none when it does not exist)."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(p):
+        return []
+    return [st.getPath().toString() for st in fs.listStatus(p) if st.isDirectory()]

@@ -55,3 +55,12 @@ def test_stream_outbox_matches_batch_outbox(spark, small):
     cols = ["kpicode", "year", "don_code", "value", "source", "user"]
     got = stream_jobs.stream_publish_outbox(spark, small).collect()
     assert rows_of(got, cols) == rows_of(jobs.publish_requests(spark, small).collect(), cols)
+
+
+def test_changelog_compaction_keeps_the_latest_rows(spark, tmp_path):
+    from panelfill.streaming.changelog import Changelog
+    log = Changelog(str(tmp_path / "log"), ["k"], compact_every=2)
+    for batch_id, rows in enumerate([[("a", 1), ("b", 1)], [("a", 2)], [("c", 3)], [("b", 4)], [("a", 5)]]):
+        log.append(spark.createDataFrame(rows, "k string, v int"), batch_id)
+    got = sorted(tuple(r) for r in log.latest(spark).collect())
+    assert got == [("a", 5), ("b", 4), ("c", 3)]
