@@ -23,19 +23,21 @@ one shuffle together.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelfill.functions.values import flag_value
+from panelfill.functions.values import flag_value, to_publish_value
 from panelfill.operators.panel import literal_array, union_batches
 from panelfill.session import shared_folder
 from panelfill.sources.codebook import IndicatorClasses
 from panelfill.spec import DEFAULT_SPEC, Spec
 
 KEYS = ["entity_id", "indicator", "target"]
-ENTRIES = "array<struct<target:int,indicator:string,period:int,value:double,submitted:int,gov_submitted:int>>"
+ENTRIES = ("array<struct<target:int,indicator:string,period:int,value:double,submitted:int,gov_submitted:int,"
+           "current:bigint,previous:bigint>>")
 
 
 def class_of(classes: IndicatorClasses, indicator: Column | str = "indicator") -> Column:
@@ -53,7 +55,7 @@ def _combos(targets: Sequence[int], indicators: Sequence[str]) -> Column:
 
 def fill_inputs(entities: DataFrame, observations: DataFrame, classes: IndicatorClasses,
                 targets: Sequence[int], spec: Spec = DEFAULT_SPEC,
-                forced: DataFrame | None = None) -> DataFrame:
+                forced: DataFrame | None = None, with_published: bool = False) -> DataFrame:
     """Per registered entity, imputable indicator and target year: the fill inputs.
 
     Columns: ``entity_id, indicator, target, class, reported, mean, carry,
@@ -62,6 +64,11 @@ def fill_inputs(entities: DataFrame, observations: DataFrame, classes: Indicator
     the lookback years before it (``carry_period`` its year), ``submitted``/``gov_submitted`` the flags
     at the target (1, 0 or NULL).  ``forced`` marks entities of ``forced``
     (a DataFrame with ``entity_id``) whose gaps are filled whatever the flags.
+
+    With ``with_published`` the observations carry an ``endpoint`` column and
+    hold published cells too (codes with the published suffix); ``current``
+    is then the published value at the target and ``previous`` the one of
+    the year before, both truncated, so a diff needs no second scan or join.
     """
     targets = sorted(set(int(t) for t in targets))
     indicators = classes.imputable
@@ -76,22 +83,35 @@ def fill_inputs(entities: DataFrame, observations: DataFrame, classes: Indicator
     # to every imputable indicator of that target.
     code = F.col("indicator")
     flag = flag_value("value")
-    no_int, no_double = F.lit(None).cast("int"), F.lit(None).cast("double")
+    no_int, no_double, no_long = F.lit(None).cast("int"), F.lit(None).cast("double"), F.lit(None).cast("bigint")
 
-    def entry(target, indicator, p, v, sub, gov):
+    def entry(target, indicator, p, v, sub, gov, current=no_long, previous=no_long):
         return F.struct(target.alias("target"), indicator.alias("indicator"), p.alias("period"),
-                        v.alias("value"), sub.alias("submitted"), gov.alias("gov_submitted"))
+                        v.alias("value"), sub.alias("submitted"), gov.alias("gov_submitted"),
+                        current.alias("current"), previous.alias("previous"))
 
+    reported = (F.col("endpoint") == spec.reported_endpoint) if with_published else F.lit(True)
     covers = F.filter(literal_array(targets), lambda t: (t >= period) & (t - period <= lookback))
     as_history = F.transform(covers, lambda t: entry(t, code, period, value, no_int, no_int))
     as_flag = F.transform(literal_array(indicators), lambda k: entry(
-        period, k, F.lit(None).cast("int"), no_double,
+        period, k, no_int, no_double,
         F.when(code == spec.submitted_flag, flag), F.when(code == spec.section_flag, flag)))
-    entries = (F.when(code.isin(indicators) & value.isNotNull(), as_history)
-               .when(code.isin(spec.submitted_flag, spec.section_flag) & period.isin(targets), as_flag))
+    entries = (F.when(reported & code.isin(indicators) & value.isNotNull(), as_history)
+               .when(reported & code.isin(spec.submitted_flag, spec.section_flag) & period.isin(targets), as_flag))
+    codes = indicators + [spec.submitted_flag, spec.section_flag]
+    if with_published:
+        published_codes = [k + spec.published_suffix for k in indicators]
+        base = F.regexp_replace(code, re.escape(spec.published_suffix) + "$", "")
+        kept = to_publish_value(value)
+        seen_by = F.filter(literal_array(targets), lambda t: (t == period) | (t == period + 1))
+        as_published = F.transform(seen_by, lambda t: entry(
+            t, base, no_int, no_double, no_int, no_int,
+            F.when(t == period, kept), F.when(t == period + 1, kept)))
+        entries = entries.when((F.col("endpoint") == spec.published_endpoint) & code.isin(published_codes),
+                               as_published)
+        codes = codes + published_codes
     cells = (observations
-             .where(code.isin(indicators + [spec.submitted_flag, spec.section_flag])
-                    & period.between(targets[0] - lookback, targets[-1]))
+             .where(code.isin(codes) & period.between(targets[0] - lookback, targets[-1]))
              .select("entity_id", F.inline(F.coalesce(entries, F.array().cast(ENTRIES)))))
 
     if forced is not None:
@@ -109,10 +129,12 @@ def fill_inputs(entities: DataFrame, observations: DataFrame, classes: Indicator
                  F.max(F.when(before & value.isNotNull(), period)).alias("carry_period"),
                  F.max("submitted").alias("submitted"),
                  F.max("gov_submitted").alias("gov_submitted"),
+                 F.max("current").alias("current"), F.max("previous").alias("previous"),
                  F.coalesce(F.max("forced"), F.lit(False)).alias("forced"))
             .where(F.col("registered"))
             .select("entity_id", "indicator", "target", class_of(classes).alias("class"),
-                    "reported", "mean", "carry", "carry_period", "submitted", "gov_submitted", "forced"))
+                    "reported", "mean", "carry", "carry_period", "submitted", "gov_submitted", "forced",
+                    "current", "previous"))
 
 
 def not_submitted(flag: str = "submitted") -> Column:

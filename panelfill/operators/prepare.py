@@ -11,18 +11,20 @@ from panelfill.functions.values import to_publish_value
 from panelfill.spec import DEFAULT_SPEC, Spec
 
 
-def prepare_target_year(imputed: DataFrame, target: int, spec: Spec = DEFAULT_SPEC) -> DataFrame:
+def prepare_target_year(imputed: DataFrame, target: int, spec: Spec = DEFAULT_SPEC,
+                        keep: Sequence[str] = ()) -> DataFrame:
     """Imputed cells as publishable integers tagged reported ('NSI') or imputed ('I').
 
     ``imputed`` has ``entity_id, indicator, value, method``.  Values are
     truncated toward zero to 64 bits; a cell that stays NULL is tagged 'I'.
+    Columns named in ``keep`` ride along unchanged.
     """
     return imputed.select(
         "entity_id", F.lit(target).cast("int").alias("period"), "indicator",
         to_publish_value("value").alias("value"),
         F.when(F.col("method") == "reported", F.lit(spec.reported_label))
         .otherwise(F.lit(spec.imputed_label)).alias("source"),
-        "method")
+        "method", *keep)
 
 
 def winning_overrides(manual_overrides: DataFrame, target: int, indicators: Sequence[str]) -> DataFrame:
@@ -45,15 +47,17 @@ def apply_overrides(prepared: DataFrame, manual_overrides: DataFrame, target: in
     """Replace cells by analysts' corrections; a NULL override clears the cell.
 
     Overrides for unknown entities or indicators find no cell and are
-    ignored; ``source`` is kept and ``method`` becomes 'override'.
+    ignored; ``source`` is kept and ``method`` becomes 'override'.  Other
+    columns of ``prepared`` ride along.
     """
     winners = winning_overrides(manual_overrides, target, indicators).withColumn("matched", F.lit(True))
     matched = F.coalesce(F.col("matched"), F.lit(False))
+    extra = [c for c in prepared.columns if c not in ("entity_id", "period", "indicator", "value", "source", "method")]
     return (prepared.join(winners, ["entity_id", "indicator"], "left")
             .select("entity_id", "period", "indicator",
                     F.when(matched, F.col("override_value")).otherwise(F.col("value")).alias("value"),
                     "source",
-                    F.when(matched, F.lit("override")).otherwise(F.col("method")).alias("method")))
+                    F.when(matched, F.lit("override")).otherwise(F.col("method")).alias("method"), *extra))
 
 
 def override_report(prepared: DataFrame, manual_overrides: DataFrame, target: int,

@@ -23,6 +23,26 @@ def diff_published(final: DataFrame, published: DataFrame, target: int) -> DataF
                     (~F.col("value").eqNullSafe(F.col("current"))).alias("changed")))
 
 
+def diff_carried(final: DataFrame) -> DataFrame:
+    """The diff of final cells that already carry their published ``current`` (and ``previous``).
+
+    Same result as ``diff_published`` with no join: the published values
+    were gathered in the same aggregation as the fill inputs.
+    """
+    return final.select("entity_id", "indicator", F.col("value").alias("new"), "current", "source",
+                        (~F.col("value").eqNullSafe(F.col("current"))).alias("changed"), "method", "previous")
+
+
+def legacy_diff_carried(final: DataFrame) -> DataFrame:
+    """The older diff over final cells that carry ``current``; see ``legacy_diff_published``."""
+    seen = (final.groupBy("indicator").agg(F.count("current").alias("n")).where(F.col("n") > 0)
+            .select("indicator"))
+    cleared = (F.col("method") == "override") & F.col("value").isNull()
+    return (final.join(F.broadcast(seen), "indicator", "left_semi")
+            .select("entity_id", "indicator", F.col("value").alias("new"), "current", "source",
+                    ((~F.col("value").eqNullSafe(F.col("current"))) | cleared).alias("changed")))
+
+
 def legacy_diff_published(final: DataFrame, published: DataFrame, target: int) -> DataFrame:
     """The older diff: indicators never published for the year are skipped, and a
     cell cleared by an override always counts as changed."""
@@ -35,14 +55,18 @@ def legacy_diff_published(final: DataFrame, published: DataFrame, target: int) -
                     ((~F.col("value").eqNullSafe(F.col("current"))) | cleared).alias("changed")))
 
 
-def change_preview(diff: DataFrame, published: DataFrame, target: int, changed_only: bool = True) -> DataFrame:
-    """Changed cells with new, current, null-aware delta and last year's published value."""
+def change_preview(diff: DataFrame, published: DataFrame | None, target: int, changed_only: bool = True) -> DataFrame:
+    """Changed cells with new, current, null-aware delta and last year's published value.
+
+    With ``published`` None the diff must carry ``previous`` already.
+    """
     rows = diff.where(F.col("changed")) if changed_only else diff
-    previous = (published.where(F.col("period") == target - 1)
-                .select("entity_id", "indicator", F.col("current").alias("previous")))
-    return (rows.join(previous, ["entity_id", "indicator"], "left")
-            .select("entity_id", "indicator", "new", "current",
-                    null_aware_delta(F.col("new"), F.col("current")).alias("delta"), "previous"))
+    if published is not None:
+        previous = (published.where(F.col("period") == target - 1)
+                    .select("entity_id", "indicator", F.col("current").alias("previous")))
+        rows = rows.join(previous, ["entity_id", "indicator"], "left")
+    return rows.select("entity_id", "indicator", "new", "current",
+                       null_aware_delta(F.col("new"), F.col("current")).alias("delta"), "previous")
 
 
 def material_changes(preview: DataFrame, indicator: str | None = None) -> DataFrame:

@@ -211,19 +211,17 @@ def override_report(spark: SparkSession, folder: str, target: int = T) -> DataFr
 
 def diff_published(spark: SparkSession, folder: str, target: int = T) -> DataFrame:
     """Each final cell marked changed or unchanged against the published value."""
-    return Survey(spark, folder).diff(target)
+    return Survey(spark, folder).diff(target).select("entity_id", "indicator", "new", "current", "source", "changed")
 
 
 def legacy_diff_published(spark: SparkSession, folder: str, target: int = T) -> DataFrame:
     """Older diff: skips indicators never published for the year; clears always count."""
-    s = Survey(spark, folder)
-    return rec.legacy_diff_published(s.final(target), s.published([target]), target)
+    return rec.legacy_diff_carried(Survey(spark, folder).final_with_published(target))
 
 
 def change_preview(spark: SparkSession, folder: str, target: int = T, changed_only: bool = True) -> DataFrame:
     """Dry-run listing of changed cells with delta and last year's published value."""
-    s = Survey(spark, folder)
-    return rec.change_preview(s.diff(target), s.published([target - 1]), target, changed_only)
+    return rec.change_preview(Survey(spark, folder).diff(target), None, target, changed_only)
 
 
 def material_changes(spark: SparkSession, folder: str, target: int = T, indicator: str | None = None) -> DataFrame:

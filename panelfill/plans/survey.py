@@ -19,7 +19,7 @@ from panelfill.operators import prepare as prep
 from panelfill.operators import reconcile as rec
 from panelfill.operators import publish as pub
 from panelfill.sources.codebook import IndicatorClasses, classify_indicators, indicator_classes
-from panelfill.sources.observations import scan_observations
+from panelfill.sources.observations import scan_cells, scan_observations
 from panelfill.sources.registry import scan_entities
 from panelfill.sources.tables import LandedTables, landed_tables
 from panelfill.spec import DEFAULT_SPEC, Spec
@@ -86,8 +86,30 @@ class Survey:
         return prep.apply_overrides(self.prepared(target), self.tables.manual_overrides, target,
                                     self.classes.imputable)
 
+    def final_with_published(self, target: int, overrides: bool = True) -> DataFrame:
+        """Final cells carrying the published ``current`` and ``previous`` values.
+
+        Reported and published cells come from one scan and one aggregation
+        of the landed values, and meet the fill inputs in the same grouping.
+        """
+        lo = target - self.spec.lookback
+        years = list(range(lo, target + 1))
+        codes = (self.classes.imputable + [self.spec.submitted_flag, self.spec.section_flag]
+                 + [c + self.spec.published_suffix for c in self.classes.imputable])
+        cells = scan_cells(self.tables.kpi_values, [self.spec.reported_endpoint, self.spec.published_endpoint],
+                           codes, years)
+        inputs = imp.fill_inputs(self.entities, cells, self.classes, [target], self.spec,
+                                 with_published=True).drop("target")
+        imputed = imp.impute(inputs).select("entity_id", "indicator", "value", "method", "current", "previous")
+        prepared = prep.prepare_target_year(imputed, target, self.spec, keep=("current", "previous"))
+        if not overrides:
+            return prepared
+        return prep.apply_overrides(prepared, self.tables.manual_overrides, target, self.classes.imputable)
+
     def diff(self, target: int) -> DataFrame:
-        return rec.diff_published(self.final(target), self.published([target]), target)
+        """Final cells against the published ones: ``new, current, source, changed`` plus
+        ``method`` and ``previous``."""
+        return rec.diff_carried(self.final_with_published(target))
 
     def requests(self, target: int, user: str, changed_only: bool = True) -> DataFrame:
         return pub.publish_requests(self.diff(target), target, user, changed_only, self.spec)

@@ -47,3 +47,19 @@ def scan_observations(kpi_values: DataFrame, indicators: Iterable[str] | None =
                     "raw",
                     parse_value("raw").alias("value"),
                     "n_rows"))
+
+
+def scan_cells(kpi_values: DataFrame, endpoints: Iterable[str], indicators: Iterable[str],
+               years: Iterable[int]) -> DataFrame:
+    """Cells of several endpoints in one scan and one aggregation, keyed by endpoint too.
+
+    Consumers that need reported and published values together read this
+    once instead of scanning the landed values once per endpoint.
+    """
+    rows = kpi_values.where(F.col("endpoint").isin(list(endpoints)) & F.col("doncode").isNotNull()
+                            & F.col("kpi_code").isin(list(indicators))
+                            & F.col("kpi_year").isin([float(y) for y in years]))
+    return (rows.groupBy("endpoint", "doncode", "kpi_year", "kpi_code")
+            .agg(current_text("value", "fetched_at", "row_id").alias("raw"), F.count("*").alias("n_rows"))
+            .select("endpoint", F.col("doncode").alias("entity_id"), F.col("kpi_year").cast("int").alias("period"),
+                    F.col("kpi_code").alias("indicator"), "raw", parse_value("raw").alias("value"), "n_rows"))
