@@ -8,7 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelfill.functions.arith import null_aware_delta, percent_change
+from panelfill.functions.naming import base_name
+from panelfill.functions.values import current_text, parse_value, to_publish_value
 from panelfill.operators.panel import literal_array
+from panelfill.spec import DEFAULT_SPEC, Spec
 
 
 def _current(published: DataFrame, target: int) -> DataFrame:
@@ -90,3 +93,59 @@ def reconcile_totals(diff: DataFrame, indicators: Sequence[str]) -> DataFrame:
     p, n = F.col("current"), F.col("new")
     return totals.select("indicator", p.alias("published_total"), n.alias("new_total"),
                          (n - p).alias("difference"), percent_change(n, p).alias("percent"))
+
+
+def zone_totals_published(kpi_values: DataFrame, entities: DataFrame, indicators: Sequence[str],
+                          years: Sequence[int], spec: Spec = DEFAULT_SPEC) -> DataFrame:
+    """Per zone, year and indicator: the published total against the reported total.
+
+    Registered entities only, grouped by their registry zone (a missing zone
+    is its own group).  Both values of a cell are its current text, parsed
+    and truncated toward zero as when publishing, so a reported cell that
+    was published unchanged adds the same amount to both totals.
+    ``n_mismatch`` counts cells whose two values differ (one of them missing
+    included): imputed or overridden cells, and reports revised after
+    publishing.
+
+    Reported and published rows are read in one scan and meet in one
+    aggregation keyed by entity, year and base code, so no join pairs them;
+    the aggregation combines map-side, so an entity that re-saves its cells
+    many times adds no skew.  The zone grid is expanded per zone row from a
+    literal list of years and indicators.
+    """
+    rep, pub, suffix = spec.reported_endpoint, spec.published_endpoint, spec.published_suffix
+    pub_codes = [c + suffix for c in indicators]
+    endpoint, code = F.col("endpoint"), F.col("kpi_code")
+    is_rep = (endpoint == rep) & code.isin(list(indicators))
+    is_pub = (endpoint == pub) & code.isin(pub_codes)
+    rows = kpi_values.where(endpoint.isin(rep, pub) & code.isin(list(indicators) + pub_codes)
+                            & F.col("doncode").isNotNull()
+                            & F.col("kpi_year").isin([float(y) for y in years]) & (is_rep | is_pub))
+    value = F.col("value")
+    cells = (rows.groupBy("doncode", "kpi_year", base_name(code, suffix).alias("indicator"))
+             .agg(current_text(F.when(is_rep, value)).alias("rep_raw"),
+                  current_text(F.when(is_pub, value)).alias("pub_raw"))
+             .select(F.col("doncode").alias("entity_id"), F.col("kpi_year").cast("int").alias("period"),
+                     "indicator", to_publish_value(parse_value("rep_raw")).alias("reported"),
+                     to_publish_value(parse_value("pub_raw")).alias("published")))
+    r, p = F.col("reported"), F.col("published")
+    zero = F.lit(0).cast("bigint")
+    sums = (cells.join(entities.select("entity_id", "zone"), "entity_id")
+            .groupBy("zone", "period", "indicator")
+            .agg(F.count(r).alias("n_reported"), F.coalesce(F.sum(r), zero).alias("reported_total"),
+                 F.count(p).alias("n_published"), F.coalesce(F.sum(p), zero).alias("published_total"),
+                 F.count_if(~r.eqNullSafe(p)).alias("n_mismatch")))
+    combos = F.array(*[F.struct(F.lit(y).cast("int").alias("period"), F.lit(k).alias("indicator"))
+                       for y in years for k in indicators])
+    grid = (entities.groupBy("zone").agg(F.count("*").alias("n_entities"))
+            .select("zone", "n_entities", F.inline(combos)))
+    s = sums.alias("s")
+    g = grid.alias("g")
+    on = (F.col("g.zone").eqNullSafe(F.col("s.zone")) & (F.col("g.period") == F.col("s.period"))
+          & (F.col("g.indicator") == F.col("s.indicator")))
+    counts = ["n_reported", "reported_total", "n_published", "published_total", "n_mismatch"]
+    out = g.join(s, on, "left").select("g.zone", "g.period", "g.indicator", "g.n_entities",
+                                      *[F.coalesce(F.col(f"s.{c}"), zero).alias(c) for c in counts])
+    return out.select("zone", "period", "indicator", "n_entities", "n_reported", "reported_total", "n_published",
+                      "published_total", (F.col("published_total") - F.col("reported_total")).alias("difference"),
+                      "n_mismatch")

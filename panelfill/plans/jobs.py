@@ -371,6 +371,13 @@ def imputation_share_by_zone(spark: SparkSession, folder: str, target: int = T)
     return rep.imputation_share_by_zone(s.imputed(target), s.entities)
 
 
+def zone_totals_published(spark: SparkSession, folder: str, years: Sequence[int] | None = None) -> DataFrame:
+    """Per zone, year and indicator: published total against reported total, for regional review."""
+    s = Survey(spark, folder)
+    return rec.zone_totals_published(s.tables.kpi_values, s.entities, s.classes.imputable,
+                                     s.spec.years if years is None else list(years), s.spec)
+
+
 def carry_age(spark: SparkSession, folder: str, target: int = T) -> DataFrame:
     """Carried target-year cells with the year their value came from and its age."""
     return rep.carry_age(Survey(spark, folder).fill_inputs([target]))

@@ -130,3 +130,50 @@ def test_diff_cases(spark):
     assert material == {f"D{i}" for i, c in enumerate(DIFF_CASES) if c[4]}
     sent = {r["don_code"] for r in pub.skip_zeros(pub.publish_requests(diff, 2022, "u")).collect()}
     assert sent == {f"D{i}" for i, c in enumerate(DIFF_CASES) if c[5]}
+
+
+def test_zone_totals(spark):
+    """Published against reported totals per zone, on hand-built landed rows."""
+    import datetime as dt
+
+    t = [dt.datetime(2023, 3, d) for d in range(1, 6)]
+    # (doncode, endpoint, code, year, value, fetched_at); row ids follow list order.
+    rows = [
+        ("A", "KpiValue", "x", 2022.0, "10", t[0]),
+        ("A", "KpiValue", "x", 2022.0, "12.7", t[1]),       # revised: 12 after truncation
+        ("A", "KpiImputedValue", "x_IP", 2022.0, "12", t[2]),
+        ("A", "KpiValue", "x", 2021.0, "99", t[0]),         # another year
+        ("B", "KpiImputedValue", "x_IP", 2022.0, "7.9", t[2]),
+        ("C", "KpiValue", "x", 2022.0, "  5 ", t[0]),
+        ("C", "KpiImputedValue", "x_IP", 2022.0, "", t[2]),
+        ("D", "KpiValue", "x", 2022.0, "n/a", t[0]),
+        ("E", "KpiValue", "x", 2022.0, "100", t[0]),        # not in the registry
+        ("F", "KpiValue", "x", 2022.0, "3", t[0]),
+        ("F", "KpiValue", "x", 2022.0, None, t[1]),          # a null landing does not replace 3
+        ("F", "KpiImputedValue", "x_IP", 2022.0, "3.0", t[2]),
+        ("F", "KpiImputedValue", "x_IP", 2022.0, "4", t[3]),
+        ("F", "KpiImputedValue", "x", 2022.0, "50", t[3]),   # unsuffixed published code
+        ("F", "KpiValue", "x_IP", 2022.0, "60", t[3]),       # suffixed reported code
+        (None, "KpiValue", "x", 2022.0, "70", t[0]),
+        ("H", "KpiValue", "x", 2022.0, "8", t[4]),
+        ("H", "KpiValue", "x", 2022.0, "9", t[4]),           # same time: the first row wins
+        ("I", "KpiValue", "x", 2022.0, "-2.5", t[0]),
+        ("I", "KpiImputedValue", "x_IP", 2022.0, "-2", t[2]),
+    ]
+    kpi_values = spark.createDataFrame(
+        [(i, i, e, d, c, y, v, f) for i, (d, e, c, y, v, f) in enumerate(rows)],
+        "row_id bigint, request_id bigint, endpoint string, doncode string, kpi_code string, kpi_year double, "
+        "value string, fetched_at timestamp_ntz")
+    entities = spark.createDataFrame(
+        [("A", "Z1"), ("B", "Z1"), ("D", "Z1"), ("F", "Z1"), ("C", None), ("G", "Z2"), ("H", "Z2"), ("I", "Z2")],
+        "entity_id string, zone string")
+    out = rec.zone_totals_published(kpi_values, entities, ["x"], [2022])
+    got = {r["zone"]: tuple(r)[3:] for r in out.collect()}
+    # n_entities, n_reported, reported_total, n_published, published_total, difference, n_mismatch
+    assert got == {
+        "Z1": (4, 2, 15, 3, 23, 8, 2),
+        None: (1, 1, 5, 0, 0, -5, 1),
+        "Z2": (3, 2, 6, 1, -2, -8, 1),
+    }
+    assert out.columns == ["zone", "period", "indicator", "n_entities", "n_reported", "reported_total",
+                           "n_published", "published_total", "difference", "n_mismatch"]
