@@ -95,6 +95,23 @@ def reconcile_totals(diff: DataFrame, indicators: Sequence[str]) -> DataFrame:
                          (n - p).alias("difference"), percent_change(n, p).alias("percent"))
 
 
+def value_jumps(diff: DataFrame, factor: float = 10.0) -> DataFrame:
+    """Cells whose value is more than ``factor`` times above or below last year's published value.
+
+    A review of likely entry errors (a misplaced decimal, a total typed in
+    thousands) before release.  ``diff`` carries ``new``, ``previous`` (last
+    year's published value), ``method`` and ``changed``.  Cells missing either
+    value are not compared; zero against a non-zero value is a jump, zero
+    against zero is not.  ``ratio`` is ``new / previous``, NULL for a zero
+    ``previous``.  A narrow projection of the diff: no join, no shuffle.
+    """
+    new, prev = F.col("new").cast("double"), F.col("previous").cast("double")
+    jump = (F.abs(new) > F.abs(prev) * factor) | (F.abs(prev) > F.abs(new) * factor)
+    return (diff.where(F.col("new").isNotNull() & F.col("previous").isNotNull() & jump)
+            .select("entity_id", "indicator", "method", "new", "previous",
+                    F.try_divide(new, prev).alias("ratio"), "changed"))
+
+
 def zone_totals_published(kpi_values: DataFrame, entities: DataFrame, indicators: Sequence[str],
                           years: Sequence[int], spec: Spec = DEFAULT_SPEC) -> DataFrame:
     """Per zone, year and indicator: the published total against the reported total.

@@ -224,6 +224,11 @@ def change_preview(spark: SparkSession, folder: str, target: int = T, changed_on
     return rec.change_preview(Survey(spark, folder).diff(target), None, target, changed_only)
 
 
+def value_jumps(spark: SparkSession, folder: str, target: int = T, factor: float = 10.0) -> DataFrame:
+    """Target-year cells more than ``factor`` times above or below last year's published value."""
+    return rec.value_jumps(Survey(spark, folder).diff(target), factor)
+
+
 def material_changes(spark: SparkSession, folder: str, target: int = T, indicator: str | None = None) -> DataFrame:
     """Changes that matter for review: not both blank-or-zero."""
     return rec.material_changes(change_preview(spark, folder, target), indicator)

@@ -177,3 +177,25 @@ def test_zone_totals(spark):
     }
     assert out.columns == ["zone", "period", "indicator", "n_entities", "n_reported", "reported_total",
                            "n_published", "published_total", "difference", "n_mismatch"]
+
+
+def test_value_jumps(spark):
+    """Jumps of more than ten times either way; zeros and missing values at the edges."""
+    # (entity, new, previous, flagged)
+    cases = [
+        ("J1", 1000, 99, True),     # just over ten times
+        ("J2", 990, 99, False),     # exactly ten times is not a jump
+        ("J3", 5, 100, True),       # down twenty times
+        ("J4", 0, 13100, True),     # zero against non-zero
+        ("J5", 7, 0, True),         # non-zero against zero: no ratio
+        ("J6", 0, 0, False),
+        ("J7", None, 500, False),   # cleared cell: not compared
+        ("J8", 500, None, False),   # nothing published last year
+        ("J9", -2000, 100, True),   # sign ignored for the size
+    ]
+    diff = spark.createDataFrame([(e, "x", n, p, "reported", True) for e, n, p, _ in cases],
+                                 "entity_id string, indicator string, new bigint, previous bigint, "
+                                 "method string, changed boolean")
+    got = {r["entity_id"]: r["ratio"] for r in rec.value_jumps(diff).collect()}
+    assert set(got) == {e for e, *_rest, flagged in cases if flagged}
+    assert got["J1"] == pytest.approx(1000 / 99) and got["J4"] == 0.0 and got["J5"] is None
