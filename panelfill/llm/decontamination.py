@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 WIDTH = 10
 #: Most benchmark windows broadcast at once (about 100 bytes each).
 BLOCK = 1_000_000
+#: Slots of the first test by hash, one byte each.
+SLOTS = 1 << 15
 
 #: Everything but letters, digits and non-ASCII characters separates words (after lower-casing).
 _BETWEEN = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -54,13 +56,19 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame, width: int = W
     found = None
     for size, count in sizes:
         hashed = texts.where(F.size("words") >= size).withColumn("hashes", F.transform("words", lambda w: F.xxhash64(w)))
-        each = hashed.select("doc_id", "mark", "words", F.posexplode(F.transform(
-            F.sequence(F.lit(0), F.size("words") - size), lambda at: F.xxhash64(*[F.get("hashes", at + k) for k in range(size)]))).alias("at", "window"))
         own = grams.where(F.col("size") == size).select("gram", "items", F.xxhash64(*[F.xxhash64(F.get("gram", F.lit(k))) for k in range(size)]).alias("window"))
         blocks = -(-count // BLOCK)
         for block in range(blocks):
             part = own.where(F.pmod("window", F.lit(blocks)) == block) if blocks > 1 else own
-            hits = (each.join(F.broadcast(part), "window").where(F.slice("words", F.col("at") + 1, size) == F.col("gram"))
+            slot = lambda window: F.pmod(window, F.lit(SLOTS)).cast("int")
+            used = {r[0] for r in part.select(slot(F.col("window"))).distinct().collect()}
+            table = F.lit(bytearray(i in used for i in range(SLOTS)))
+            # Most windows fall in a slot that no benchmark window uses; only the others are looked up.
+            windows = F.filter(F.transform(F.sequence(F.lit(0), F.size("words") - size), lambda at: F.struct(
+                at.alias("at"), F.xxhash64(*[F.get("hashes", at + k) for k in range(size)]).alias("window"))),
+                lambda w: F.substring(table, slot(w["window"]) + 1, F.lit(1)) == F.lit(bytearray(b"\1")))
+            hits = (hashed.select("doc_id", "mark", "words", F.inline(windows)).join(F.broadcast(part), "window")
+                    .where(F.slice("words", F.col("at") + 1, size) == F.col("gram"))
                     .select("doc_id", "mark", F.sequence("at", F.col("at") + size - 1).alias("hits"), "items"))
             found = hits if found is None else found.union(hits)
     if found is None:

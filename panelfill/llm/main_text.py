@@ -2,11 +2,10 @@
 
 A page is a sequence of words and tags.  Words score positive and tags
 negative, and one linear scan finds the region with the highest sum.  The
-weights are log odds counted on labelled pages: how often each kind of word
-and each tag lies inside and outside of the main text.  A kind of word is the
-nearest surrounding element that never holds main text, if any (a menu, an
-advert, reader comments); such words may score negative, and they are left out
-of the region found.
+weights are log odds counted on labelled pages: how often words and each tag
+lie inside and outside of the main text.  An element that never holds main
+text (a menu, an advert, reader comments) counts as a single tag, wherever it
+stands, and its words are left out.
 """
 
 from __future__ import annotations
@@ -43,72 +42,66 @@ _VOID = set("area base br col embed hr img input link meta param source track wb
 _OPEN_END = set("p li dt dd td th tr option".split())
 
 
-def read_tokens(page: str) -> Iterator[tuple[str, str, str, bool]]:
-    """(kind, value, aside, block): words with kind "text", or a tag with its name; ``aside`` names the element around that holds no main text."""
+def read_tokens(page: str) -> Iterator[tuple[str, str, bool]]:
+    """(kind, value, block): words with kind "text", or a tag with its name; nothing from inside an element without main text."""
     aside, depth, article = "", 0, 0
     for found in _TOKEN.finditer(page):
         name = found[3]
         if name is None:
-            if not found[0].startswith("<") or found[0] == "<":
-                yield "text", found[0], aside, False
+            if not aside and (not found[0].startswith("<") or found[0] == "<"):
+                yield "text", found[0], False
             continue
         name, end = name.lower(), bool(found[2])
         if aside:
-            if name == aside.partition(".")[0]:
+            if name == aside:
                 depth += -1 if end else name not in _OPEN_END
-            elif not end and name in _BLOCKS and aside.startswith("p."):
-                depth = 0
-            if name == "main" and not end:
-                depth = 0
-            if depth <= 0:
-                aside = ""
-                if end:
-                    yield name, "", "", name in _BLOCKS
-                    continue
+            if depth > 0 and (end or name != "main" and not (aside == "p" and name in _BLOCKS)):
+                continue
+            aside = ""
+            if end:
+                continue
         if name in ("article", "main"):
             article = max(0, article + (-1 if end else 1))
         if not aside and not end and name not in _VOID and name not in ("html", "body", "main"):
             names = {w for x in _NAMED.findall(found[4]) for w in re.split(r"[^a-z0-9]+", "".join(x).lower())} if "=" in found[4] else set()
             if name in _ASIDE or name == "header" and not article or names & _ASIDE_NAMES or found[4] and _HIDDEN.search(found[4]):
-                aside, depth = f"{name}.{min(names & _ASIDE_NAMES, default='')}", 1
-        yield name, "", aside, name in _BLOCKS
+                aside, depth = name, 1
+        yield name, "", name in _BLOCKS
 
 
 def count_kinds(page: str) -> Counter:
     """(kind, inside) counts of a page whose main text is marked as its only article element."""
     counts, inside = Counter(), False
-    for kind, value, aside, _ in read_tokens(page):
+    for kind, value, _ in read_tokens(page):
         if kind == "article":
             inside = not inside
         elif kind == "text":
-            counts[f"text {aside}", inside and not aside] += len(value.split())
+            counts[kind, inside] += len(value.split())
         else:
             counts[kind, inside] += 1
     return counts
 
 
 def weigh(counts: Counter) -> dict[str, float]:
-    """Log odds of each kind being inside; words outside of asides stay positive and tags negative."""
+    """Log odds of each kind being inside; words stay positive and tags negative."""
     totals = {side: sum(n for (_, i), n in counts.items() if i == side) + 1 for side in (True, False)}
     weights = {}
     for kind in {k for k, _ in counts}:
         odds = log((counts[kind, True] + 0.5) / totals[True]) - log((counts[kind, False] + 0.5) / totals[False])
-        weights[kind] = max(odds, 0.5) if kind == "text " else min(odds, -1.0) if kind.startswith("text ") else min(max(odds, -3.0), -0.01)
+        weights[kind] = min(max(odds, 0.5), 5.0) if kind == "text" else min(max(odds, -3.0), -0.01)
     return weights
 
 
 def main_text(page: str, weights: dict[str, float]) -> str:
     """The blocks of the best region, joined by empty lines."""
     blocks, now, best, total, start, region = [[]], [], 0.0, 0.0, 0, (0, 0)
-    for kind, value, aside, block in read_tokens(page):
+    for kind, value, block in read_tokens(page):
         if kind == "text":
-            words = len(value.split())
-            total += words * weights.get(f"text {aside}", -1.0 if aside else 1.0)
-            if not aside:
-                blocks[-1].append(value)
+            total += len(value.split()) * weights.get(kind, 1.0)
+            blocks[-1].append(value)
         else:
             total += weights.get(kind, -0.3)
-            if block and not aside:
+            if block:
                 blocks.append([])
             elif kind == "br":
                 blocks[-1].append(" ")

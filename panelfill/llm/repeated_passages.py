@@ -42,7 +42,7 @@ def repeated_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     """
     words = lambda x: F.greatest(F.regexp_count(x, F.lit(r"[^\s]+")), F.lit(1))
     lines = (docs.select(F.col(id_col).alias("doc_id"), F.xxhash64(text_col).alias("mark"),
-                         F.transform(_lines(text_col), lambda x: F.struct(F.xxhash64(F.trim(x)).alias("hash"), words(x).alias("words"))).alias("lines"))
+                         F.transform(_lines(text_col), lambda x: F.struct(F.xxhash64(F.btrim(x, F.lit(" \t\r\n\f\x0B"))).alias("hash"), words(x).alias("words"))).alias("lines"))
              .groupBy("doc_id", "mark").agg(F.first("lines").alias("lines"))
              .select("doc_id", "mark", F.posexplode("lines").alias("at", "line")).select("doc_id", "mark", "at", "line.hash", "line.words"))
     doc = Window.partitionBy("doc_id", "mark")
