@@ -6,5 +6,5 @@ y AS (SELECT e.entity_id, CAST(r.range AS INTEGER) AS period,
            AND o.indicator IN (SELECT indicator FROM classes WHERE class IN ('reach', 'governance', 'finance'))
       GROUP BY 1, 2)
 SELECT entity_id, CAST(sum(has_value) AS BIGINT) AS n_years_reported, max(period) FILTER (WHERE has_value = 1) AS last_reported,
-       2023 - max(period) FILTER (WHERE has_value = 1) AS silent_years
+       CAST(coalesce(2023 - max(period) FILTER (WHERE has_value = 1), count(*)) AS INTEGER) AS silent_years
 FROM y GROUP BY 1

@@ -39,12 +39,6 @@ def union_batches(*frames: DataFrame) -> DataFrame:
     return out
 
 
-def align_columns(df: DataFrame, columns: Sequence[str], dtype: str = "double") -> DataFrame:
-    """Add the listed columns a wide frame lacks, as typed NULL columns."""
-    missing = [c for c in columns if c not in df.columns]
-    return df.select("*", *[F.lit(None).cast(dtype).alias(c) for c in missing])
-
-
 def unpivot_cells(wide: DataFrame, ids: Sequence[str], indicators: Sequence[str],
                   value: str = "value") -> DataFrame:
     """Wide to long: one row per id and indicator, blank cells included."""
@@ -85,12 +79,6 @@ def load_panel(entities: DataFrame, observations: DataFrame, indicators: Sequenc
     return panel.select("entity_id", "period", "indicator", column, "in_registry")
 
 
-def history_window(panel: DataFrame, target: int = DEFAULT_SPEC.target,
-                   lookback: int = DEFAULT_SPEC.lookback) -> DataFrame:
-    """Rows of the panel for years target-lookback..target (0 gives the target slice)."""
-    return panel.where(F.col("period").between(target - lookback, target))
-
-
 def _typed_cell(classes: IndicatorClasses, code: str) -> Column:
     kind = classes.kind(code)
     if kind == "flag":

@@ -60,6 +60,37 @@ def publish_failures(post_results: DataFrame, spec: Spec = DEFAULT_SPEC) -> Data
                     F.col("don_code").alias("entity_id"), "year", "status", "message", "posted_at"))
 
 
+CELL = ["kpicode", "year", "don_code"]
+
+
+def accepted_requests(requests: DataFrame, replies: DataFrame) -> DataFrame:
+    """The requests of a run that any of its replies accepts."""
+    return requests.join(replies.where(F.col("status") == 200).select(*CELL).distinct(), CELL, "left_semi")
+
+
+def refusals(requests: DataFrame, replies: DataFrame) -> DataFrame:
+    """Every reply to the requests of a run that is no acceptance, a broken connection included."""
+    return replies.where(~F.col("status").eqNullSafe(200)).join(requests.select(*CELL), CELL, "left_semi")
+
+
+def settle_requests(requests: DataFrame, replies: DataFrame) -> DataFrame:
+    """Each request with its outcome: accepted, refused or unanswered, and the reply that decides it.
+
+    The earliest acceptance decides, whatever else was replied; without one
+    it is the latest refusal.
+    """
+    ok = F.col("status").eqNullSafe(200)
+    reply = F.struct("status", "message", "replied_at")
+    settled = replies.groupBy(*CELL).agg(
+        F.count("*").alias("n"), F.min_by(reply, F.when(ok, F.struct("replied_at", "reply_id"))).alias("accepted"),
+        F.max_by(reply, F.when(~ok, F.struct("replied_at", "reply_id"))).alias("refused"))
+    decided = F.coalesce("accepted", "refused")
+    outcome = F.when(F.col("accepted").isNotNull(), "accepted").when(F.col("refused").isNotNull(), "refused").otherwise("unanswered")
+    return requests.join(settled, CELL, "left").select(
+        *CELL, "value", "source", outcome.alias("outcome"), F.coalesce("n", F.lit(0)).cast("bigint").alias("n_replies"),
+        *[decided[c].alias(c) for c in ("status", "message", "replied_at")])
+
+
 def wall_clock(ts: _dt.datetime) -> F.Column:
     """A ``timestamp_ntz`` literal with exactly this wall-clock time, whatever the zones."""
     return F.lit(ts.replace(tzinfo=None).isoformat(sep=" ")).cast("timestamp_ntz")

@@ -1,12 +1,12 @@
 """Restartable incremental ingest of landed value records into the observation table.
 
-State lives in a folder: ``state/<version>-<id>/`` holds one snapshot of the
-per-cell state and ``commits/version=<n>/`` one row naming the snapshot and
-the landing position (``row_id``) it covers.  A batch reads only rows past
-the last committed position, merges their per-cell aggregate into the last
-snapshot, writes a new snapshot, and only then writes the commit.  A stop
-before the commit leaves an unreferenced snapshot behind and the next start
-resumes from the previous commit, so no row is counted twice or lost.
+State lives in a folder.  A batch reads only rows past the last committed
+position and writes their per-cell state as a new folder below ``state/``.
+Then it writes a commit, a folder of its own below ``commits/``, that names the
+position and all state folders up to it.  Only commits that were written to
+the end count, so a stop at any point leaves at most unused folders behind and
+the next start resumes from the last commit.  Every few batches the states are
+merged into one.
 
 The per-cell state is associative: the best (latest fetched, then first
 landed) non-null text and a row count.  A row landed late with an older
@@ -20,12 +20,15 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from panelfill.functions.values import parse_value
+from panelfill.session import child_folders, path_exists
 from panelfill.sources.observations import value_cells
 from panelfill.spec import DEFAULT_SPEC, Spec
 
+#: State folders that a commit names at most; beyond that they are merged.
+MOST_STATES = 8
+
 CELL = ["doncode", "kpi_year", "kpi_code"]
 
 
@@ -36,10 +39,9 @@ def cell_state(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*CELL).agg(best.alias("best"), F.count("*").alias("n_rows"))
 
 
-def merge_states(a: DataFrame, b: DataFrame) -> DataFrame:
-    """Merge two partial states of the same cells (max of best, sum of counts)."""
-    return (a.unionByName(b).groupBy(*CELL)
-            .agg(F.max("best").alias("best"), F.sum("n_rows").cast("bigint").alias("n_rows")))
+def merge_states(states: DataFrame) -> DataFrame:
+    """Merge partial states of the same cells (max of best, sum of counts)."""
+    return states.groupBy(*CELL).agg(F.max("best").alias("best"), F.sum("n_rows").cast("bigint").alias("n_rows"))
 
 
 def state_to_observations(state: DataFrame) -> DataFrame:
@@ -58,12 +60,9 @@ class IncrementalObservations:
         self.spec = spec
 
     def last_commit(self):
-        try:
-            commits = self.spark.read.parquet(f"{self.folder}/commits")
-        except AnalysisException:
-            return None
-        rows = commits.orderBy(F.col("version").desc()).limit(1).collect()
-        return rows[0] if rows else None
+        """The newest commit written to the end: version, position and states; None before the first."""
+        done = [c for c in child_folders(self.spark, f"{self.folder}/commits") if path_exists(self.spark, f"{c}/_SUCCESS")]
+        return self.spark.read.parquet(*done).orderBy(F.col("version").desc()).first() if done else None
 
     def consume(self, kpi_values: DataFrame, upto: int | None = None) -> int | None:
         """Consume rows landed after the last commit, up to ``upto`` (default: all landed).
@@ -79,18 +78,20 @@ class IncrementalObservations:
         batch_rows = landed.where(F.col("row_id") <= upto)
         rows = value_cells(batch_rows, self.spec.reported_endpoint, None, self.spec.years)
         batch = cell_state(rows)
-        state = batch if last is None else merge_states(self.spark.read.parquet(last["state_path"]), batch)
         version = 1 if last is None else last["version"] + 1
-        path = f"{self.folder}/state/{version}-{uuid.uuid4().hex[:8]}"
-        state.write.parquet(path)
+        states = [] if last is None else list(last["states"])
+        if len(states) >= MOST_STATES:
+            batch, states = merge_states(self.spark.read.parquet(*states).unionByName(batch)), []
+        name = f"{version}-{uuid.uuid4().hex[:8]}"
+        batch.write.parquet(f"{self.folder}/state/{name}")
         commit = self.spark.createDataFrame(
-            [(int(upto), path, _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None))],
-            "position bigint, state_path string, committed_at timestamp_ntz")
-        commit.write.parquet(f"{self.folder}/commits/version={version}")
+            [(version, int(upto), [*states, f"{self.folder}/state/{name}"], _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None))],
+            "version int, position bigint, states array<string>, committed_at timestamp_ntz")
+        commit.coalesce(1).write.parquet(f"{self.folder}/commits/{name}")
         return int(upto)
 
     def observations(self) -> DataFrame:
         last = self.last_commit()
         if last is None:
             raise ValueError("nothing consumed yet")
-        return state_to_observations(self.spark.read.parquet(last["state_path"]))
+        return state_to_observations(merge_states(self.spark.read.parquet(*last["states"])))

@@ -338,6 +338,12 @@ def published_drift(spark: SparkSession, folder: str) -> DataFrame:
                                 s.spec)
 
 
+def published_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of each published value with the time it was valid."""
+    s = Survey(spark, folder)
+    return hist.published_history(s.tables.kpi_values, s.spec)
+
+
 # -- reports ------------------------------------------------------------------
 def status_counts(spark: SparkSession, folder: str, target: int = T) -> DataFrame:
     """Per metadata indicator and year: true, false and missing panel rows."""

@@ -53,18 +53,9 @@ def _ingest(s: Survey, years: Sequence[int], out: str) -> tuple[DataFrame, DataF
     return entities, _save(panel, f"{out}/panel", "period")
 
 
-def _accepted(requests: DataFrame, post_results: DataFrame) -> DataFrame:
-    """Requests the request history shows accepted with the same value."""
-    ok = (post_results.where(F.col("status") == 200)
-          .select("kpicode", "year", "don_code", F.trim(F.col("value")).alias("text")).distinct())
-    sent = F.coalesce(F.col("value").cast("string"), F.lit(""))
-    return (requests.withColumn("text", sent)
-            .join(ok, ["kpicode", "year", "don_code", "text"], "left_semi").drop("text"))
-
-
 def _production(spark: SparkSession, folder: str, target: int, user: str, run_ts: _dt.datetime | None,
                 out: str | None, job: str, overrides: bool, legacy: bool, zeros: bool,
-                accepted_only: bool) -> DataFrame:
+                accepted_only: bool, replies: DataFrame | None = None) -> DataFrame:
     s = Survey(spark, folder)
     out = out or new_run_folder(spark, job)
     run_ts = run_ts or _now()
@@ -85,7 +76,10 @@ def _production(spark: SparkSession, folder: str, target: int, user: str, run_ts
     if not zeros:
         requests = pub.skip_zeros(requests)
     outbox = _save(requests, f"{out}/outbox", "year").select(*pub.REQUEST_COLUMNS)
-    logged = _accepted(outbox, s.tables.post_results) if accepted_only else outbox
+    if accepted_only:
+        logged = pub.accepted_requests(outbox, s.tables.publish_replies if replies is None else replies)
+    else:
+        logged = outbox
     pub.write_audit_log(logged, target, run_ts, f"{out}/audit")
     return outbox
 
@@ -102,25 +96,25 @@ def imputation_run(spark: SparkSession, folder: str, target: int = T, user: str
 
 
 def legacy_imputation_run(spark: SparkSession, folder: str, target: int = T, user: str = USER,
-                          run_ts: _dt.datetime | None = None, out: str | None = None) -> DataFrame:
-    """The older run: no overrides, the older diff, audit file of accepted requests only."""
+                          run_ts: _dt.datetime | None = None, out: str | None = None, replies: DataFrame | None = None) -> DataFrame:
+    """The older run: no overrides, the older diff, audit file of the requests that ``replies`` (default: the landed ones) accept."""
     return _production(spark, folder, target, user, run_ts, out, "legacy_imputation_run",
-                       overrides=False, legacy=True, zeros=True, accepted_only=True)
+                       overrides=False, legacy=True, zeros=True, accepted_only=True, replies=replies)
 
 
 def zero_skipping_run(spark: SparkSession, folder: str, target: int = T, user: str = USER,
-                      run_ts: _dt.datetime | None = None, out: str | None = None) -> DataFrame:
-    """The production run with zero values withheld; audit file of accepted requests only."""
+                      run_ts: _dt.datetime | None = None, out: str | None = None, replies: DataFrame | None = None) -> DataFrame:
+    """The production run with zero values withheld; audit file of the requests that ``replies`` (default: the landed ones) accept."""
     return _production(spark, folder, target, user, run_ts, out, "zero_skipping_run",
-                       overrides=True, legacy=False, zeros=False, accepted_only=True)
+                       overrides=True, legacy=False, zeros=False, accepted_only=True, replies=replies)
 
 
 def script_imputation_run(spark: SparkSession, folder: str, target: int = T, user: str = USER,
-                          out: str | None = None) -> DataFrame:
+                          out: str | None = None, replies: DataFrame | None = None) -> DataFrame:
     """Whole-column imputation over five loaded years, then every target-year cell sent.
 
-    No overrides and no diff.  Refused requests of the request history are
-    written alongside.
+    No overrides and no diff.  The refusals among the run's ``replies``
+    (default: the landed ones) are written alongside.
     """
     s = Survey(spark, folder)
     out = out or new_run_folder(spark, "script_imputation_run")
@@ -137,8 +131,20 @@ def script_imputation_run(spark: SparkSession, folder: str, target: int = T, use
         F.when(F.col("filled") | F.col("value").isNull(), F.lit(s.spec.imputed_label))
         .otherwise(F.lit(s.spec.reported_label)).alias("source"),
         F.lit(user).alias("user"))
-    _save(pub.publish_failures(s.tables.post_results, s.spec), f"{out}/refused")
-    return _save(requests, f"{out}/outbox", "year").select(*pub.REQUEST_COLUMNS)
+    outbox = _save(requests, f"{out}/outbox", "year").select(*pub.REQUEST_COLUMNS)
+    _save(pub.refusals(outbox, s.tables.publish_replies if replies is None else replies), f"{out}/refused")
+    return outbox
+
+
+def settle_run(spark: SparkSession, folder: str, target: int = T, user: str = USER, run_ts: _dt.datetime | None = None,
+               out: str | None = None) -> DataFrame:
+    """Close the production run: what became of each request, an audit file of those accepted and a list of those refused."""
+    s = Survey(spark, folder)
+    out = out or new_run_folder(spark, "settle_run")
+    settled = _save(pub.settle_requests(s.requests(target, user), s.tables.publish_replies), f"{out}/settled")
+    pub.write_audit_log(settled.where("outcome = 'accepted'"), target, run_ts or _now(), f"{out}/audit")
+    _save(settled.where("outcome = 'refused'"), f"{out}/refused")
+    return settled
 
 
 def panel_ingest(spark: SparkSession, folder: str, years: Sequence[int] | None = None,

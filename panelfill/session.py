@@ -3,31 +3,28 @@
 from __future__ import annotations
 
 import datetime as _dt
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+#: Used where a session names no folder.
+default_folder: str | None = None
+
 
 def shared_folder(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared folder named by ``spark.checkpoint.dir``, which every executor must reach.
 
-    On a cluster the setting must name storage every executor can reach.  Only
-    a local-mode session without the setting gets a private folder, so that
-    tests and single-machine runs work out of the box.
+    Without the setting an application may name its own in ``default_folder``.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
-    configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir")
+    configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir") or default_folder
     if configured:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir() or configured
-    if sc.master.startswith("local"):
-        sc.setCheckpointDir(tempfile.mkdtemp(prefix="panelfill-"))
-        return sc.getCheckpointDir()
     raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
 
 

@@ -69,12 +69,6 @@ class IndicatorClasses:
     def loaded(self) -> list[str]:
         return [*self.imputable, *self.metadata]
 
-    def class_of(self, code: str) -> str | None:
-        for name in ("reach", "governance", "finance", "metadata"):
-            if code in getattr(self, name):
-                return name
-        return None
-
     def pairs(self, classes=("reach", "governance", "finance")) -> list[tuple[str, str]]:
         return [(c, name) for name in classes for c in getattr(self, name)]
 
@@ -103,12 +97,7 @@ def indicator_classes(codebook: DataFrame, spec: Spec = DEFAULT_SPEC) -> Indicat
             lead = [c for c in (spec.submitted_flag, spec.section_flag) if c in codes]
             rest = sorted(set(codes) - set(lead), key=lambda c: (types.get(c) != "flag", c))
             return tuple(lead + rest)
-        return tuple(sorted(c for c in codes if c not in fixed) + [c for c in fixed if c in codes])
+        first = [c for c in spec.reach_first if c in codes] if name == "reach" else []
+        return tuple(first + sorted(set(codes) - {*fixed, *first}) + [c for c in fixed if c in codes])
 
     return IndicatorClasses(*(ordered(c) for c in spec.classes), types=types)
-
-
-def literal_classes(spark: SparkSession, classes: IndicatorClasses) -> DataFrame:
-    """The classification as a small DataFrame, for joins by indicator."""
-    return spark.createDataFrame(classes.pairs(("reach", "governance", "finance", "metadata")),
-                                 "indicator string, class string")

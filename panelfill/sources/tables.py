@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 TABLES = ("indicator_codebook", "entity_pages", "kpi_values", "kpi_requests",
-          "manual_overrides", "post_results", "run_logs")
+          "manual_overrides", "post_results", "run_logs", "publish_replies")
 
 
 @dataclass(frozen=True)
@@ -48,6 +48,10 @@ class LandedTables:
     def run_logs(self) -> DataFrame:
         return self.table("run_logs")
 
+    @property
+    def publish_replies(self) -> DataFrame:
+        return self.table("publish_replies")
+
 
 def landed_tables(spark: SparkSession, folder: str) -> LandedTables:
     return LandedTables(spark, folder.rstrip("/"))

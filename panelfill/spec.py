@@ -16,6 +16,11 @@ class Spec:
     # Fixed indicator lists; a listed code takes this class whatever its note.
     governance: tuple[str, ...] = ("KPI_GB_Tot", "KPI_PeopleVol_Tot", "KPI_PStaff_Tot", "KPI_noLocalUnits")
     finance: tuple[str, ...] = ("KPI_IncomeLC_CHF", "KPI_expenditureLC_CHF")
+    # Order of the reach columns; other codes follow by name.
+    reach_first: tuple[str, ...] = (
+        "KPI_ReachShelter_CPD", "KPI_ReachHealth_CPD", "KPI_ReachWater_CPD", "KPI_ReachFood_CPD", "KPI_ReachCash_CPD",
+        "KPI_ReachDisaster_CPD", "KPI_ReachRecovery_CPD", "KPI_ReachMigrant_CPD", "KPI_ReachPsycho_CPD", "KPI_ReachInclusion_CPD",
+        "KPI_ReachSchool_CPD", "KPI_ReachHeat_CPD", "KPI_ReachFlood_CPD", "KPI_ReachEpidemic_CPD", "KPI_ReachRestore_CPD")
     reach_extra: tuple[str, ...] = ("KPI_TrainFA_Tot", "KPI_DonBlood_Tot")
     # Codebook notes that select reach and metadata indicators (matched exactly).
     reach_note: str = "NS Reach - CPD"

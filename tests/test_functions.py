@@ -81,15 +81,14 @@ def test_audit_layouts(spark):
     assert cells[3] == []
 
 
-def test_union_align_unpivot_and_priority(spark):
-    from panelfill.operators.panel import align_columns, union_batches, unpivot_cells
+def test_union_unpivot_and_priority(spark):
+    from panelfill.operators.panel import union_batches, unpivot_cells
     from panelfill.operators.reports import priority_order
     a = spark.createDataFrame([("E1", 1.0)], "entity_id string, x double")
     b = spark.createDataFrame([("E2", 2.0)], "entity_id string, y double")
     u = union_batches(a, b)
     assert sorted(u.columns) == ["entity_id", "x", "y"] and u.count() == 2
-    wide = align_columns(a, ["x", "z"])
-    assert wide.columns == ["entity_id", "x", "z"]
+    wide = spark.createDataFrame([("E1", 1.0, None)], "entity_id string, x double, z double")
     long = unpivot_cells(wide, ["entity_id"], ["x", "z"]).collect()
     assert sorted((r["indicator"], r["value"]) for r in long) == [("x", 1.0), ("z", None)]
     assert priority_order(["b", "validated", "A", "a"], ["KPI_WasSubmitted", "validated"]) == \

@@ -24,18 +24,17 @@ def test_incremental_ingest_any_batches(spark, small, tmp_path):
         assert rows_of(IncrementalObservations(spark, folder).observations().collect(), OBS) == expected
 
 
-def test_incremental_ingest_resumes_after_a_stop_before_commit(spark, small, tmp_path):
+def test_incremental_ingest_resumes_after_stops_before_and_during_commits(spark, small, tmp_path):
     kv = spark.read.parquet(f"{small}/kpi_values.parquet")
-    folder = str(tmp_path / "state")
-    job = IncrementalObservations(spark, folder)
-    mid = kv.agg(F.percentile_approx("row_id", 0.5)).first()[0]
-    job.consume(kv, mid)
-    # A stopped batch: its snapshot is written but never committed.
-    spark.read.parquet(job.last_commit()["state_path"]).write.parquet(f"{folder}/state/99-orphan")
-    IncrementalObservations(spark, folder).consume(kv)
-    IncrementalObservations(spark, folder).consume(kv)
-    got = IncrementalObservations(spark, folder).observations().collect()
-    assert rows_of(got, OBS) == rows_of(jobs.scan_observations(spark, small).collect(), OBS)
+    folder = tmp_path / "state"
+    (folder / "commits" / "1-stopped").mkdir(parents=True)  # stopped while writing its first commit
+    ids = kv.agg(F.percentile_approx("row_id", [k / 11 for k in range(1, 11)])).first()[0]
+    for k, bound in enumerate([*ids, None, None]):
+        IncrementalObservations(spark, str(folder)).consume(kv, bound)
+        (folder / "commits" / f"{k + 2}-stopped" / "_temporary").mkdir(parents=True)
+    job = IncrementalObservations(spark, str(folder))
+    assert len(job.last_commit()["states"]) < 9
+    assert rows_of(job.observations().collect(), OBS) == rows_of(jobs.scan_observations(spark, small).collect(), OBS)
 
 
 def test_stream_resumes_from_checkpoint_with_new_files(spark, small, tmp_path):
