@@ -26,10 +26,12 @@ from tokenizers import Tokenizer
 CHUNK = 32768
 OVERLAP = 256
 #: Encoded pieces that a Python worker remembers; beyond that it starts afresh.
-REMEMBERED = 600_000
+REMEMBERED = 1_000_000
 
 #: Text up to the next place where ASCII white space follows a visible character.
 _PIECE = re.compile(r"\s*\S+(?:[^\S \t-\r]\s*\S*)*|\s+")
+#: Where the tokenizer drops white space, each word is a piece, without the white space before it.
+_WORD = re.compile(r"[^ \t-\r]+")
 _CUT = re.compile(r"(?<=\S)(?=[ \t-\r])")
 
 
@@ -42,10 +44,18 @@ class PieceEncoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.known: dict[str, bytes] = {}
+        plain, spaced = (self.tokenizer.encode(x, add_special_tokens=False).ids for x in ("a b", " \n a \t\r\n  b "))
+        self.spaceless = plain == spaced
 
     def ids(self, text: str) -> list[bytes]:
         """The token ids of each piece as little-endian unsigned 32-bit numbers."""
-        pieces = _PIECE.findall(text)
+        return self._ids(_PIECE.findall(text))
+
+    def joined(self, text: str) -> bytes:
+        """The token ids of the whole text."""
+        return b"".join(self._ids((_WORD if self.spaceless else _PIECE).findall(text)))
+
+    def _ids(self, pieces: list[str]) -> list[bytes]:
         found = list(map(self.known.get, pieces))
         if None in found:
             if len(self.known) > REMEMBERED:
@@ -73,7 +83,7 @@ def _whole(definition: str):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = encoder(definition)
         for batch in batches:
-            counts = [len(b"".join(own.ids(x.as_py() or ""))) // 4 for x in batch.column(2)]
+            counts = [len(own.joined(x.as_py() or "")) // 4 for x in batch.column(2)]
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(counts, pa.int64())],
                                              names=["doc_id", "n_bytes", "n_tokens"])
     return count
