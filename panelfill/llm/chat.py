@@ -1,8 +1,8 @@
 """Chat formatting with marked turns that can be read back exactly.
 
-Every turn is rendered, parsed again and compared with its source.  Text or a
-role that would be read back differently, because it holds control strings or
-looks like escaped ones, is escaped until the comparison holds.
+Every turn is rendered, parsed again and compared with its source.  The parser
+accepts control strings only as the marks of a turn, so text or a role that
+holds them, or looks like escaped ones, is escaped until the comparison holds.
 """
 
 from __future__ import annotations
@@ -41,11 +41,11 @@ def unescape_role(role: str) -> str:
 
 
 def parse(formatted: str) -> list[tuple[str, str]]:
-    """The (role, text) turns of formatted text; raises ValueError on anything between turns."""
+    """The (role, text) turns of formatted text; raises ValueError on anything between turns and on control strings inside them."""
     turns, at = [], 0
     while at < len(formatted):
         found = _TURN.match(formatted, at)
-        if not found:
+        if not found or any(mark in part for part in found.groups() for mark in (START, END)):
             raise ValueError(f"no turn at character {at}")
         turns.append((unescape_role(found[1]), unescape_text(found[2])))
         at = found.end()
