@@ -6,7 +6,9 @@ the one with the least hash is a fingerprint, so any repeated run of at least
 ``GUARANTEE`` words shares a fingerprint, and no run of fewer than ``GRAM``
 words does.  Each fingerprint is matched with its first occurrence in the
 corpus, the match is extended over equal lines on both sides, and the later
-run is removed.
+run is removed.  That first occurrence may go on differently from a later one,
+so fingerprints near the start or end of a document are also matched with the
+first document that starts or ends in the same way.
 """
 
 from __future__ import annotations
@@ -44,21 +46,28 @@ def repeated_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     lines = (docs.select(F.col(id_col).alias("doc_id"), F.xxhash64(text_col).alias("mark"),
                          F.transform(_lines(text_col), lambda x: F.struct(F.xxhash64(F.btrim(x, F.lit(" \t\r\n\f\x0B"))).alias("hash"), words(x).alias("words"))).alias("lines"))
              .groupBy("doc_id", "mark").agg(F.first("lines").alias("lines"))
-             .select("doc_id", "mark", F.posexplode("lines").alias("at", "line")).select("doc_id", "mark", "at", "line.hash", "line.words"))
+             .select("doc_id", "mark", F.size("lines").alias("n_lines"), F.posexplode("lines").alias("at", "line"))
+             .select("doc_id", "mark", "n_lines", "at", "line.hash", "line.words"))
     doc = Window.partitionBy("doc_id", "mark")
     placed = lines.withColumn("before", F.sum("words").over(doc.orderBy("at").rowsBetween(Window.unboundedPreceding, 0)) - F.col("words"))
+    # After a fingerprint come at most one long line and fewer than GUARANTEE words up to the next one or the end of a run.
+    # Where lines count as GRAM words at most, all of them lie within GRAM + GUARANTEE.
+    short = F.least("words", F.lit(GRAM))
+    placed = placed.withColumn("reach", F.sum(short).over(doc.orderBy("at").rowsBetween(Window.unboundedPreceding, 0)) - short)
+    placed = placed.withColumn("ahead", F.collect_list("hash").over(doc.orderBy("reach").rangeBetween(0, GRAM + GUARANTEE)))
     by_word = doc.orderBy("before")
     near = by_word.rangeBetween(0, GRAM - 1)
     grams = placed.select(
-        "doc_id", "mark", "at", "before", F.count("*").over(near).cast("int").alias("size"), F.sum("words").over(near).alias("held"),
+        "doc_id", "mark", "n_lines", "at", "before", "ahead", F.count("*").over(near).cast("int").alias("size"), F.sum("words").over(near).alias("held"),
         F.sum("words").over(by_word.rangeBetween(0, GUARANTEE - 1)).alias("ahead_words"),
-        F.collect_list("hash").over(by_word.rangeBetween(0, GRAM + GUARANTEE)).alias("ahead"),
         F.reverse(F.collect_list("hash").over(by_word.rangeBetween(-GUARANTEE, -1))).alias("behind"))
     grams = grams.withColumn("gram", F.when(F.col("held") >= GRAM, F.xxhash64(F.slice("ahead", F.lit(1), F.col("size")))))
     least = F.min(F.when(F.col("gram").isNotNull(), F.struct("gram", "at"))).over(by_word.rangeBetween(0, GUARANTEE - GRAM))
     chosen = grams.withColumn("least", F.when(F.col("ahead_words") >= GUARANTEE, least["at"]))
     picked = F.array_contains(F.collect_set("least").over(by_word.rangeBetween(GRAM - GUARANTEE, 0)), F.col("at"))
-    prints = chosen.withColumn("picked", picked).where("picked").select("gram", "doc_id", "mark", "at", "size", "ahead", "behind")
+    starts = F.when(F.size("behind") == F.col("at"), F.xxhash64(F.lit("start"), "gram", "behind"))
+    ends = F.when(F.col("at") + F.size("ahead") == F.col("n_lines"), F.xxhash64(F.lit("end"), "ahead"))
+    prints = chosen.withColumn("picked", picked).where("picked").select(F.explode(F.array_compact(F.array("gram", starts, ends))).alias("gram"), "doc_id", "mark", "at", "size", "ahead", "behind")
 
     firsts = prints.groupBy("gram").agg(F.min(F.struct("doc_id", "mark", "at", "size", "ahead", "behind")).alias("first"), F.count("*").alias("n")).where("n > 1")
     again = prints.join(firsts, "gram").where(~F.struct("doc_id", "mark", "at").eqNullSafe(F.struct("first.doc_id", "first.mark", "first.at")))

@@ -129,6 +129,20 @@ def test_repeated_passages_go_once(spark):
     assert repeated_passages.remove_repeated_passages(odd_docs(spark)).count() == 9
 
 
+def test_copies_go_whole_after_a_long_line(spark):
+    text = "\n".join([prose(1, 60), prose(2, 100), "last words"])
+    rows = [(1, text), (2, text), (3, f"{text}\n{prose(3, 60)}")]
+    got = {r.doc_id: r.text for r in repeated_passages.remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {1: text, 2: "", 3: prose(3, 60)}
+
+
+def test_copies_go_whole_where_a_passage_came_earlier_still(spark):
+    text = f"first words\n{prose(1, 60)}\nlast words"
+    rows = [(1, f"{prose(2, 60)}\n{prose(1, 60)}\n{prose(3, 60)}"), (2, text), (3, text)]
+    got = {r.doc_id: r.text for r in repeated_passages.remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {1: rows[0][1], 2: "first words\nlast words", 3: ""}
+
+
 def test_suffix_model_beats_single_words_on_held_out_text(spark):
     rule = {w: WORDS[(i * 7 + 1) % 30] for i, w in enumerate(WORDS[:30])}
 
