@@ -5,7 +5,8 @@ negative, and one linear scan finds the region with the highest sum.  The
 weights are log odds counted on labelled pages: how often words and each tag
 lie inside and outside of the main text.  An element that never holds main
 text (a menu, an advert, reader comments) counts as a single tag, wherever it
-stands, and its words are left out.
+stands, and its words are left out.  An element that holds an article is never
+left out, whatever its name, unless it is the reader comments after an article.
 """
 
 from __future__ import annotations
@@ -31,7 +32,9 @@ _HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|$)|aria-hidden\s*=\s*["']?true|di
 
 #: Elements that never hold main text.
 _ASIDE = set("head nav footer aside form button select menu dialog label object audio video canvas".split())
-#: Words in an element's class, id or role that say the same.
+#: Reader comments, whose single comments may be articles themselves.
+_COMMENTS = set("comment comments discussion disqus replies respond responses".split())
+#: An element's class, id or role that says the same.
 _ASIDE_NAMES = set("""ad ads advert advertisement adverts advertising alert banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie
 cookies discussion disqus footer gdpr masthead menu modal nav navbar navigation newsletter notice notices pagination pager popup promo promotion related replies
 respond responses share sharing sidebar social sponsor sponsored subscribe teaser teasers toolbar widget""".split())
@@ -44,29 +47,48 @@ _OPEN_END = set("p li dt dd td th tr option".split())
 
 def read_tokens(page: str) -> Iterator[tuple[str, str, bool]]:
     """(kind, value, block): words with kind "text", or a tag with its name; nothing from inside an element without main text."""
-    aside, depth, article = "", 0, 0
+    held, asides, depth = [], {}, Counter()  # asides: open elements to leave out, with where their content starts in held
+    article, seen, comments = 0, False, None
     for found in _TOKEN.finditer(page):
         name = found[3]
         if name is None:
-            if not aside and (not found[0].startswith("<") or found[0] == "<"):
-                yield "text", found[0], False
-            continue
-        name, end = name.lower(), bool(found[2])
-        if aside:
-            if name == aside:
-                depth += -1 if end else name not in _OPEN_END
-            if depth > 0 and (end or name != "main" and not (aside == "p" and name in _BLOCKS)):
-                continue
-            aside = ""
+            if not found[0].startswith("<") or found[0] == "<":
+                held.append(("text", found[0], False))
+        else:
+            name, end = name.lower(), bool(found[2])
+            if not end and name in _BLOCKS and ("p", 1) in asides:
+                _close(("p", 1), asides, held)
+            if not end:
+                depth[name] = 1 if name in _OPEN_END else depth[name] + 1
+            own = name, depth[name]
             if end:
-                continue
-        if name in ("article", "main"):
-            article = max(0, article + (-1 if end else 1))
-        if not aside and not end and name not in _VOID and name not in ("html", "body", "main"):
-            names = {w for x in _NAMED.findall(found[4]) for w in re.split(r"[^a-z0-9]+", "".join(x).lower())} if "=" in found[4] else set()
-            if name in _ASIDE or name == "header" and not article or names & _ASIDE_NAMES or found[4] and _HIDDEN.search(found[4]):
-                aside, depth = name, 1
-        yield name, "", name in _BLOCKS
+                depth[name] = max(0, depth[name] - 1)
+            if end and own in asides:
+                _close(own, asides, held)
+            else:
+                held.append((name, "", name in _BLOCKS))
+            if name == "main" or name == "article" and comments not in asides:
+                article = max(0, article + (-1 if end else 1))
+                seen = seen or end or name == "article"
+                if not end:
+                    asides.clear()
+            elif not end and name not in _VOID and name not in ("html", "body", "article") and own not in asides:
+                names = {w for x in _NAMED.findall(found[4]) for w in "".join(x).lower().split()} if "=" in found[4] else set()
+                if name in _ASIDE or name == "header" and not article or names & _ASIDE_NAMES or found[4] and _HIDDEN.search(found[4]):
+                    asides[own] = len(held)
+                    if seen and names & _COMMENTS and comments not in asides:
+                        comments = own
+        if not asides:
+            yield from held
+            held.clear()
+    yield from held[:next(iter(asides.values()), None)]
+
+
+def _close(element: tuple[str, int], asides: dict[tuple[str, int], int], held: list) -> None:
+    """Leave out an element's content, with all elements still open in it."""
+    while element in asides:
+        _, start = asides.popitem()
+        del held[start:]
 
 
 def count_kinds(page: str) -> Counter:

@@ -117,6 +117,16 @@ def test_main_text_leaves_out_the_rest(spark):
         assert got == {1: "Head & shoulders\n\nFirst words of the text, long enough.\n\nLast.", 2: "", 3: ""}
 
 
+@pytest.mark.parametrize("before, after", [
+    ('<div class="layout has-sidebar"><article>', "</article></div>"), ('<article class="post comments-open">', "</article>"),
+    ('<div class="sidebar"><nav>Home</nav><article class="post promo">', "</article></div>"), ('<form><div class="social"><div><article>', "</article></div></div></form>"),
+    ('<main><div class="comments"><article>', "</article></div></main>"),
+    ("<article>", '</article><div id="comments"><article class="comment">A reader says a lot of things here</article></div>')])
+def test_articles_are_never_left_out(before, after):
+    page = f'<html><body><div class="ad">Buy <div>now</div></div>{before}<p>First words of the text.</p><p class="ad">Buy<p>Last words.</p>{after}<footer>Imprint</footer></body></html>'
+    assert main_text.main_text(page, {}) == "First words of the text.\n\nLast words."
+
+
 def test_repeated_passages_go_once(spark):
     shared = [prose(50 + i, 20) for i in range(4)]
     own = lambda i: prose(1000 + i, 30)
