@@ -1,11 +1,9 @@
 """Packing tokenized documents into as few fixed-length sequences as possible.
 
-Bin completion: take the longest piece left and search for the filling that
-leaves the least room beside it.  The search starts from the best-fit filling,
-tries longer pieces first (a filling is dominated when one longer piece could
-replace several), and drops a branch that cannot waste less than the best
-filling so far.  Pieces of one length are alike, so a filling is used as often
-as its pieces last.
+Bin completion: take the longest piece left and search for a filling that
+leaves little room beside it.  The search starts from the best-fit filling and
+looks at a bounded number of others, with longer pieces first.  Pieces of one
+length are alike, so a filling is used as often as its pieces last.
 """
 
 from __future__ import annotations
