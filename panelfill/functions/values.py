@@ -55,3 +55,21 @@ def current_text(value: Column | str = "value", fetched_at: Column | str = "fetc
     v = _col(value)
     order = F.when(v.isNotNull(), F.struct(_col(fetched_at), -_col(row_id)))
     return F.max_by(v, order)
+
+
+def landing_order(fetched_at: Column | str = "fetched_at", row_id: Column | str = "row_id") -> Column:
+    """One number that grows with the landing time and, at equal times, falls with the row id.
+
+    Microseconds since 1970 times 10^19, less the row id.  A number of fixed
+    width lets Spark aggregate by hash, where a struct would make it sort.
+    """
+    since = _col(fetched_at).cast("timestamp_ntz") - F.lit("1970-01-01").cast("timestamp_ntz")
+    micros = (since.cast("interval second").cast("decimal(18,6)") * F.lit(1_000_000)).cast("decimal(18,0)")
+    return micros * F.lit("10000000000000000000").cast("decimal(20,0)") - _col(row_id)
+
+
+def current_number(value: Column | str = "value", fetched_at: Column | str = "fetched_at",
+                   row_id: Column | str = "row_id") -> Column:
+    """Aggregate: the parsed ``current_text`` of a cell, for uses that need no text."""
+    v = _col(value)
+    return F.max_by(parse_value(v), F.when(v.isNotNull(), landing_order(fetched_at, row_id)))

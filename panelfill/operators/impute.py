@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from panelfill.functions.values import flag_value, to_publish_value
 from panelfill.operators.panel import literal_array, union_batches
-from panelfill.session import shared_folder
+from panelfill.session import save_table
 from panelfill.sources.codebook import IndicatorClasses
 from panelfill.spec import DEFAULT_SPEC, Spec
 
@@ -137,6 +137,14 @@ def fill_inputs(entities: DataFrame, observations: DataFrame, classes: Indicator
                     "current", "previous"))
 
 
+def submission_flags(observations: DataFrame, target: int, spec: Spec = DEFAULT_SPEC) -> DataFrame:
+    """``entity_id, submitted, gov_submitted`` at a year: 1, 0 or NULL, for every entity with either flag."""
+    def flag(code):
+        return F.max(F.when(F.col("indicator") == code, flag_value("value")))
+    rows = observations.where((F.col("period") == target) & F.col("indicator").isin(spec.submitted_flag, spec.section_flag))
+    return rows.groupBy("entity_id").agg(flag(spec.submitted_flag).alias("submitted"), flag(spec.section_flag).alias("gov_submitted"))
+
+
 def not_submitted(flag: str = "submitted") -> Column:
     """A flag that is not exactly 1; NULL counts as not submitted."""
     return ~F.col(flag).eqNullSafe(1)
@@ -231,18 +239,24 @@ def fill_group_mean(panel: DataFrame, limit: int = DEFAULT_SPEC.lookback) -> Dat
     return panel.select("entity_id", "period", "indicator", value.alias("value"), filled.alias("filled"))
 
 
-def _carry_limited(value: Column, limit: int) -> Column:
-    """Latest earlier value of the series, for the 1st..limit-th gap after it."""
-    running = (Window.partitionBy("entity_id", "indicator").orderBy("period")
-               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    rn = F.row_number().over(Window.partitionBy("entity_id", "indicator").orderBy("period"))
-    last_rn = F.last(F.when(value.isNotNull(), rn), ignorenulls=True).over(running)
-    last_value = F.last(value, ignorenulls=True).over(running)
-    return F.when(value.isNull() & last_rn.isNotNull() & (rn - last_rn <= limit), last_value)
+def _carry_limited(cells: Column, limit: int) -> Column:
+    """Fills the 1st..limit-th gap after a value with it; ``cells`` are a series' values in year order."""
+    def fill(value, at):
+        recent = F.slice(cells, F.greatest(at + 1 - limit, F.lit(1)), F.least(at, F.lit(limit)))
+        return F.coalesce(value, F.try_element_at(F.filter(recent, lambda v: v.isNotNull()), F.lit(-1)))
+    return F.transform(cells, fill)
+
+
+def _mean_limited(cells: Column, limit: int) -> Column:
+    """Fills the first ``limit`` gaps of a series with the mean of its values."""
+    given = F.filter(cells, lambda v: v.isNotNull())
+    mean = F.aggregate(given, F.lit(0.0), lambda s, v: s + v) / F.nullif(F.size(given), F.lit(0))
+    gaps = lambda at: F.size(F.filter(F.slice(cells, F.lit(1), at + 1), lambda v: v.isNull()))
+    return F.transform(cells, lambda v, at: F.coalesce(v, F.when(gaps(at) <= limit, mean)))
 
 
 def impute_whole_column(panel: DataFrame, flags_at_target: DataFrame, classes: IndicatorClasses,
-                        target: int, spec: Spec = DEFAULT_SPEC) -> DataFrame:
+                        target: int, folder: str, spec: Spec = DEFAULT_SPEC) -> DataFrame:
     """Whole-column filling: one open cell at the target opens the indicator everywhere.
 
     ``panel`` is the long panel over the loaded years (every entity, year and
@@ -254,38 +268,29 @@ def impute_whole_column(panel: DataFrame, flags_at_target: DataFrame, classes: I
     On the filled data a governance column reopens when some entity at the
     target is NULL, submitted, and its section not; it is carried again.
 
-    The gates are one row per indicator (bounded by the codebook), so they
-    are broadcast; the series windows are partitioned by entity and indicator.
-    Each gate is an aggregate over the rows it then filters, so the panel and
-    the first pass are checkpointed to the shared folder: both are read
-    twice, and recomputing them would redo every scan above them.
+    A series is one row with its years in an array, so all filling happens
+    within rows.  The series are written once, to ``folder``, because the two
+    gates read them before they are filled.  A gate is one row per indicator
+    (bounded by the codebook), so it is broadcast.
     """
     limit = spec.lookback
-    cls = class_of(classes)
-    shared_folder(panel.sparkSession)
-    base = (panel.select("entity_id", "period", "indicator", "value")
-            .join(flags_at_target, "entity_id", "left")
-            .withColumn("class", cls)).checkpoint()
-    at_target = F.col("period") == target
-
-    gate1 = (base.groupBy("indicator")
-             .agg(F.bool_or(at_target & F.col("value").isNull() & not_submitted()).alias("open")))
-    step = base.join(F.broadcast(gate1), "indicator", "left")
-    mean_value, _ = _group_mean_fill(F.col("value"), limit)
-    carry1 = _carry_limited(F.col("value"), limit)
-    open1 = F.coalesce(F.col("open"), F.lit(False))
-    step = step.withColumn(
-        "v1",
-        F.when(open1 & (F.col("class") == "reach"), mean_value)
-        .when(open1 & F.col("class").isin("governance", "finance"), F.coalesce(F.col("value"), carry1))
-        .otherwise(F.col("value")))
-
-    step = step.checkpoint()
-    reopen = F.col("submitted").eqNullSafe(1) & not_submitted("gov_submitted")
-    gate2 = (step.where(F.col("class") == "governance").groupBy("indicator")
-             .agg(F.bool_or(at_target & F.col("v1").isNull() & reopen).alias("reopen")))
-    step = step.join(F.broadcast(gate2), "indicator", "left")
-    carry2 = _carry_limited(F.col("v1"), limit)
-    final = F.when(F.coalesce(F.col("reopen"), F.lit(False)), F.coalesce(F.col("v1"), carry2)).otherwise(F.col("v1"))
-    return step.select("entity_id", "period", "indicator", final.alias("value"),
-                       (F.col("value").isNull() & final.isNotNull()).alias("filled"))
+    years = F.sort_array(F.collect_list(F.struct("period", "value")))
+    # The join deals the rows out by entity, which serves the grouping too.
+    series = save_table(panel.join(flags_at_target, "entity_id", "left").groupBy("entity_id", "indicator")
+                        .agg(years.alias("years"), *[F.max(c).alias(c) for c in ("submitted", "gov_submitted")]),
+                        folder).withColumn("class", class_of(classes))
+    at_target = lambda cells: F.exists(F.arrays_zip(F.col("years.period").alias("p"), cells.alias("v")),
+                                       lambda y: (y["p"] == target) & y["v"].isNull())
+
+    values = F.col("years.value")
+    gate = series.groupBy("indicator").agg(F.bool_or(at_target(values) & not_submitted()).alias("open"))
+    first = (series.join(F.broadcast(gate), "indicator").withColumn(
+        "filled", F.when(F.col("open") & (F.col("class") == "reach"), _mean_limited(values, limit))
+        .when(F.col("open") & F.col("class").isin("governance", "finance"), _carry_limited(values, limit)).otherwise(values)))
+
+    reopen = (F.col("class") == "governance") & F.col("submitted").eqNullSafe(1) & not_submitted("gov_submitted")
+    again = first.groupBy("indicator").agg(F.bool_or(reopen & at_target(F.col("filled"))).alias("again"))
+    final = F.when(F.col("again"), _carry_limited(F.col("filled"), limit)).otherwise(F.col("filled"))
+    return (first.join(F.broadcast(again), "indicator").withColumn("final", final)
+            .select("entity_id", "indicator", F.inline(F.arrays_zip(F.col("years.period").alias("period"), values.alias("old"), F.col("final").alias("value"))))
+            .select("entity_id", "period", "indicator", "value", (F.col("old").isNull() & F.col("value").isNotNull()).alias("filled")))

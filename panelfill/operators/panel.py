@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelfill.functions.naming import base_name, row_key
 from panelfill.functions.values import flag_value, is_number_text, to_publish_value
 from panelfill.sources.codebook import IndicatorClasses
-from panelfill.sources.observations import scan_observations
+from panelfill.sources.observations import scan_numbers
 from panelfill.spec import DEFAULT_SPEC, Spec
 
 
@@ -19,6 +19,13 @@ def literal_array(values: Iterable) -> Column:
     return F.array(*[F.lit(v) for v in values])
 
 
+def period_indicator_grid(spark: SparkSession, years: Sequence[int], indicators: Sequence[str]) -> DataFrame:
+    """Every year with every indicator, a table of a few hundred rows."""
+    combos = F.array(*[F.struct(F.lit(y).cast("int").alias("period"), F.lit(k).alias("indicator"))
+                       for y in years for k in indicators])
+    return spark.range(1).select(F.inline(combos))
+
+
 def entity_period_grid(entities: DataFrame, years: Sequence[int] = DEFAULT_SPEC.years) -> DataFrame:
     """Every registered entity in every year, with its row key, zone and country.
 
@@ -113,7 +120,7 @@ def load_published(entities: DataFrame, kpi_values: DataFrame, indicators: Seque
     reported one and truncated to an integer.  No other year stands in.
     """
     codes = [c + spec.published_suffix for c in indicators]
-    published = scan_observations(kpi_values, codes, periods, spec.published_endpoint)
+    published = scan_numbers(kpi_values, [spec.published_endpoint], codes, periods)
     return published_cells(entities, published, indicators, periods, spec)
 
 

@@ -53,6 +53,12 @@ def apply_publish(published: DataFrame, requests: DataFrame, target: int,
                     F.when(F.col("hit"), F.col("sent")).otherwise(F.col("current")).alias("current")))
 
 
+def published_after(diff: DataFrame, target: int) -> DataFrame:
+    """The same snapshot from the diff that the requests came from, which holds both values of each cell."""
+    return diff.select("entity_id", F.lit(target).cast("int").alias("period"), "indicator",
+                       F.when(F.col("changed"), F.col("new")).otherwise(F.col("current")).alias("current"))
+
+
 def publish_failures(post_results: DataFrame, spec: Spec = DEFAULT_SPEC) -> DataFrame:
     """Every request of earlier runs the server refused (a NULL status too)."""
     return (post_results.where(~F.col("status").eqNullSafe(200))

@@ -44,9 +44,9 @@ def merge_states(states: DataFrame) -> DataFrame:
     return states.groupBy(*CELL).agg(F.max("best").alias("best"), F.sum("n_rows").cast("bigint").alias("n_rows"))
 
 
-def state_to_observations(state: DataFrame) -> DataFrame:
-    """The observation table of a state: current text, parsed value, row count."""
-    return state.select(F.col("doncode").alias("entity_id"), F.col("kpi_year").cast("int").alias("period"),
+def state_to_observations(state: DataFrame, *keep: str) -> DataFrame:
+    """The observation table of a state: current text, parsed value, row count, after the columns of ``keep``."""
+    return state.select(*keep, F.col("doncode").alias("entity_id"), F.col("kpi_year").cast("int").alias("period"),
                         F.col("kpi_code").alias("indicator"), F.col("best.value").alias("raw"),
                         parse_value(F.col("best.value")).alias("value"), "n_rows")
 
@@ -67,9 +67,11 @@ class IncrementalObservations:
     def consume(self, kpi_values: DataFrame, upto: int | None = None) -> int | None:
         """Consume rows landed after the last commit, up to ``upto`` (default: all landed).
 
-        Returns the committed position.
+        Returns the committed position, unchanged if ``upto`` was passed before.
         """
         last = self.last_commit()
+        if last is not None and upto is not None and upto <= last["position"]:
+            return last["position"]
         landed = kpi_values if last is None else kpi_values.where(F.col("row_id") > last["position"])
         if upto is None:
             upto = landed.agg(F.max("row_id")).collect()[0][0]

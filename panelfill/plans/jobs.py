@@ -19,7 +19,9 @@ from panelfill.operators import panel as pnl
 from panelfill.operators import prepare as prep
 from panelfill.operators import publish as pub
 from panelfill.operators import reconcile as rec
+from panelfill.operators import replay
 from panelfill.operators import reports as rep
+from panelfill.operators.backtest import imputation_backtest as _imputation_backtest
 from panelfill.sources.audit_logs import read_audit_files, read_audit_logs as _read_audit_logs
 from panelfill.sources.codebook import indicator_counts as _indicator_counts
 from panelfill.sources.failures import scan_failures as _scan_failures
@@ -149,12 +151,12 @@ def fill_group_mean(spark: SparkSession, folder: str, years: Sequence[int] = tup
     return imp.fill_group_mean(panel)
 
 
-def impute_whole_column(spark: SparkSession, folder: str, target: int = T) -> DataFrame:
+def impute_whole_column(spark: SparkSession, folder: str, target: int = T, out: str | None = None) -> DataFrame:
     """Script rule: an eligible target cell opens its indicator's whole column."""
     s = Survey(spark, folder)
     years = list(range(target - 4, target + 1))
     panel = s.panel(years).where(F.col("indicator").isin(s.classes.imputable))
-    return imp.impute_whole_column(panel, s.flags_at(target), s.classes, target, s.spec)
+    return imp.impute_whole_column(panel, s.flags_at(target), s.classes, target, out or new_run_folder(spark, "impute_whole_column"), s.spec)
 
 
 def override_entities(spark: SparkSession, folder: str, target: int = T) -> DataFrame:
@@ -197,6 +199,21 @@ def backfill(spark: SparkSession, folder: str, years: Sequence[int] = tuple(rang
                          .otherwise(F.lit(s.spec.imputed_label)).alias("source"), "method")
 
 
+def imputation_backtest(spark: SparkSession, folder: str, years: Sequence[int] = tuple(range(2019, 2024)),
+                        out: str | None = None) -> DataFrame:
+    """What imputation would have filled in for every reported cell, and how far off it is, per year and indicator."""
+    s = Survey(spark, folder)
+    return _imputation_backtest(s.fill_inputs(list(years)), list(years), s.classes.imputable,
+                                out or new_run_folder(spark, "imputation_backtest"))
+
+
+def weekly_recalculation(spark: SparkSession, folder: str, target: int = T, out: str | None = None) -> DataFrame:
+    """What imputation gave after every fetch, and how many cells each fetch changed."""
+    s = Survey(spark, folder)
+    daily = replay.daily_values(s.tables.kpi_values, s.classes.imputable, target, s.spec)
+    return replay.weekly_recalculation(_written(daily, "weekly_recalculation", out), s.entities, s.classes, target, s.spec)
+
+
 # -- overrides and review -----------------------------------------------------
 def apply_overrides(spark: SparkSession, folder: str, target: int = T) -> DataFrame:
     """Prepared cells after analysts' corrections."""
@@ -268,8 +285,7 @@ def publish_estimate(spark: SparkSession, folder: str, target: int = T,
 def apply_publish(spark: SparkSession, folder: str, target: int = T, out: str | None = None) -> DataFrame:
     """Published target-year cells after the outbox is applied (an upsert by cell), as a new snapshot."""
     s = Survey(spark, folder)
-    snapshot = pub.apply_publish(s.published([target]), s.requests(target, USER), target, s.spec)
-    return _written(snapshot, "published_snapshot", out)
+    return _written(pub.published_after(s.diff(target), target), "published_snapshot", out)
 
 
 def publish_failures(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
@@ -373,7 +389,7 @@ def reporting_coverage(spark: SparkSession, folder: str, years: Sequence[int] |
     s = Survey(spark, folder)
     years = list(years or s.spec.years)
     codes = s.classes.imputable + [s.spec.submitted_flag]
-    return rep.reporting_coverage(s.entities, s.observations(codes, years), s.classes.imputable, years, s.spec)
+    return rep.reporting_coverage(s.entities, s.numbers(codes, years), s.classes.imputable, years, s.spec)
 
 
 def imputation_share_by_zone(spark: SparkSession, folder: str, target: int = T) -> DataFrame:

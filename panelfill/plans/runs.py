@@ -23,6 +23,7 @@ from panelfill.plans.ingest import IncrementalObservations
 from panelfill.plans.survey import Survey
 from panelfill.session import new_run_folder, save_table
 from panelfill.sources.failures import scan_failures
+from panelfill.sources.observations import scan_numbers
 from panelfill.spec import DEFAULT_SPEC
 
 T = DEFAULT_SPEC.target
@@ -43,14 +44,23 @@ def _quarantine(s: Survey) -> DataFrame:
     return pnl.coerce_numeric_cells(s.tables.kpi_values, sorted(set(codes) | {r[0] for r in extra}), s.spec)
 
 
-def _ingest(s: Survey, years: Sequence[int], out: str) -> tuple[DataFrame, DataFrame]:
-    """Write failures, quarantine, entity table and reported panel; return (entities, panel)."""
+def _ingest(s: Survey, years: Sequence[int], out: str, observations: DataFrame | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Write failures, quarantine, entity table, current cells and reported panel; return (entities, panel, cells).
+
+    The cells hold reported and published numbers, so the landed values are
+    read once for the quarantine and once for all else.  With
+    ``observations`` the panel comes from them and no cells are written.
+    """
     _save(scan_failures(s.tables.kpi_requests, s.tables.entity_pages), f"{out}/failures")
     _save(_quarantine(s), f"{out}/quarantine")
     entities = _save(s.entities, f"{out}/entities")
     loaded = s.classes.loaded
-    panel = pnl.load_panel(entities, s.observations(loaded, years), loaded, years)
-    return entities, _save(panel, f"{out}/panel", "period")
+    cells = observations
+    if cells is None:
+        codes = loaded + [c + s.spec.published_suffix for c in s.classes.imputable]
+        cells = _save(scan_numbers(s.tables.kpi_values, [s.spec.reported_endpoint, s.spec.published_endpoint], codes, years), f"{out}/cells")
+    reported = cells if observations is not None else cells.where(F.col("endpoint") == s.spec.reported_endpoint)
+    return entities, _save(pnl.load_panel(entities, reported, loaded, years), f"{out}/panel", "period"), cells
 
 
 def _production(spark: SparkSession, folder: str, target: int, user: str, run_ts: _dt.datetime | None,
@@ -60,7 +70,7 @@ def _production(spark: SparkSession, folder: str, target: int, user: str, run_ts
     out = out or new_run_folder(spark, job)
     run_ts = run_ts or _now()
     years = list(range(target - s.spec.lookback, target + 1))
-    entities, panel = _ingest(s, years, out)
+    entities, panel, cells = _ingest(s, years, out)
 
     inputs = imp.fill_inputs(entities, panel, s.classes, [target], s.spec).drop("target")
     prepared = _save(prep.prepare_target_year(imp.impute_target_year(inputs), target, s.spec), f"{out}/prepared")
@@ -70,7 +80,7 @@ def _production(spark: SparkSession, folder: str, target: int, user: str, run_ts
         final = prep.apply_overrides(prepared, s.tables.manual_overrides, target, s.classes.imputable)
     else:
         final = prepared
-    published = pnl.load_published(entities, s.tables.kpi_values, s.classes.imputable, [target], s.spec)
+    published = pnl.published_cells(entities, cells.where(F.col("endpoint") == s.spec.published_endpoint), s.classes.imputable, [target], s.spec)
     diff = (rec.legacy_diff_published if legacy else rec.diff_published)(final, published, target)
     requests = pub.publish_requests(diff, target, user, True, s.spec)
     if not zeros:
@@ -119,9 +129,10 @@ def script_imputation_run(spark: SparkSession, folder: str, target: int = T, use
     s = Survey(spark, folder)
     out = out or new_run_folder(spark, "script_imputation_run")
     years = list(range(target - 4, target + 1))
-    entities, panel = _ingest(s, years, out)
+    entities, panel, cells = _ingest(s, years, out)
+    flags = imp.submission_flags(cells.where(F.col("endpoint") == s.spec.reported_endpoint), target, s.spec)
     imputable = panel.where(F.col("indicator").isin(s.classes.imputable))
-    filled = imp.impute_whole_column(imputable, s.flags_at(target), s.classes, target, s.spec)
+    filled = imp.impute_whole_column(imputable, flags, s.classes, target, f"{out}/series", s.spec)
     at_target = (filled.where(F.col("period") == target)
                  .join(entities.select("entity_id"), "entity_id", "left_semi"))
     requests = at_target.select(
@@ -157,8 +168,8 @@ def panel_ingest(spark: SparkSession, folder: str, years: Sequence[int] | None =
     out = out or new_run_folder(spark, "panel_ingest")
     years = list(years or s.spec.years)
     _save(s.classified(), f"{out}/indicators")
-    _save(s.observations(None, years), f"{out}/observations")
-    _, panel = _ingest(s, years, out)
+    observations = _save(s.observations(None, years), f"{out}/observations")
+    _, panel, _ = _ingest(s, years, out, observations)
     return panel.select("entity_id", "period", "indicator", "value", "in_registry")
 
 

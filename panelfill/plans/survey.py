@@ -10,16 +10,14 @@ from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from panelfill.functions.values import flag_value
 from panelfill.operators import impute as imp
 from panelfill.operators import panel as pnl
 from panelfill.operators import prepare as prep
 from panelfill.operators import reconcile as rec
 from panelfill.operators import publish as pub
 from panelfill.sources.codebook import IndicatorClasses, classify_indicators, indicator_classes
-from panelfill.sources.observations import scan_cells, scan_observations
+from panelfill.sources.observations import scan_numbers, scan_observations
 from panelfill.sources.registry import scan_entities
 from panelfill.sources.tables import LandedTables, landed_tables
 from panelfill.spec import DEFAULT_SPEC, Spec
@@ -52,10 +50,14 @@ class Survey:
         return scan_observations(self.tables.kpi_values, indicators,
                                  self.spec.years if years is None else years, self.spec.reported_endpoint)
 
+    def numbers(self, indicators: Sequence[str], years: Sequence[int]) -> DataFrame:
+        """The observations without their text; see ``scan_numbers``."""
+        return scan_numbers(self.tables.kpi_values, [self.spec.reported_endpoint], indicators, years)
+
     def panel(self, years: Sequence[int] | None = None, indicators: Sequence[str] | None = None) -> DataFrame:
         years = self.spec.years if years is None else list(years)
         indicators = self.classes.loaded if indicators is None else list(indicators)
-        return pnl.load_panel(self.entities, self.observations(indicators, years), indicators, years)
+        return pnl.load_panel(self.entities, self.numbers(indicators, years), indicators, years)
 
     def panel_text(self, years: Sequence[int]) -> DataFrame:
         """The long panel with the current text (``raw``) instead of the parsed value."""
@@ -70,7 +72,7 @@ class Survey:
         lo = min(targets) - self.spec.lookback
         years = list(range(lo, max(targets) + 1))
         codes = self.classes.imputable + [self.spec.submitted_flag, self.spec.section_flag]
-        return imp.fill_inputs(self.entities, self.observations(codes, years), self.classes, targets,
+        return imp.fill_inputs(self.entities, self.numbers(codes, years), self.classes, targets,
                                self.spec, forced)
 
     def target_inputs(self, target: int, forced: DataFrame | None = None) -> DataFrame:
@@ -96,8 +98,8 @@ class Survey:
         years = list(range(lo, target + 1))
         codes = (self.classes.imputable + [self.spec.submitted_flag, self.spec.section_flag]
                  + [c + self.spec.published_suffix for c in self.classes.imputable])
-        cells = scan_cells(self.tables.kpi_values, [self.spec.reported_endpoint, self.spec.published_endpoint],
-                           codes, years)
+        cells = scan_numbers(self.tables.kpi_values, [self.spec.reported_endpoint, self.spec.published_endpoint],
+                             codes, years)
         inputs = imp.fill_inputs(self.entities, cells, self.classes, [target], self.spec,
                                  with_published=True).drop("target")
         imputed = imp.impute(inputs).select("entity_id", "indicator", "value", "method", "current", "previous")
@@ -116,8 +118,4 @@ class Survey:
 
     def flags_at(self, target: int) -> DataFrame:
         """``entity_id, submitted, gov_submitted`` at a year, for every reporting entity."""
-        s, g = self.spec.submitted_flag, self.spec.section_flag
-        obs = self.observations([s, g], [target])
-        return (obs.groupBy("entity_id")
-                .agg(F.max(F.when(F.col("indicator") == s, flag_value("value"))).alias("submitted"),
-                     F.max(F.when(F.col("indicator") == g, flag_value("value"))).alias("gov_submitted")))
+        return imp.submission_flags(self.numbers([self.spec.submitted_flag, self.spec.section_flag], [target]), target, self.spec)

@@ -7,7 +7,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelfill.functions.values import current_text, parse_value
+from panelfill.functions.values import current_number, current_text, parse_value
 from panelfill.spec import DEFAULT_SPEC
 
 
@@ -49,17 +49,16 @@ def scan_observations(kpi_values: DataFrame, indicators: Iterable[str] | None =
                     "n_rows"))
 
 
-def scan_cells(kpi_values: DataFrame, endpoints: Iterable[str], indicators: Iterable[str],
-               years: Iterable[int]) -> DataFrame:
-    """Cells of several endpoints in one scan and one aggregation, keyed by endpoint too.
+def scan_numbers(kpi_values: DataFrame, endpoints: Iterable[str], indicators: Iterable[str],
+                 years: Iterable[int]) -> DataFrame:
+    """The current number of each cell of one or several endpoints: one scan, one hash aggregation.
 
-    Consumers that need reported and published values together read this
-    once instead of scanning the landed values once per endpoint.
+    Columns: ``endpoint, entity_id, period, indicator, value``.  For jobs that
+    need no text; reported and published values come together.
     """
     rows = kpi_values.where(F.col("endpoint").isin(list(endpoints)) & F.col("doncode").isNotNull()
                             & F.col("kpi_code").isin(list(indicators))
                             & F.col("kpi_year").isin([float(y) for y in years]))
-    return (rows.groupBy("endpoint", "doncode", "kpi_year", "kpi_code")
-            .agg(current_text("value", "fetched_at", "row_id").alias("raw"), F.count("*").alias("n_rows"))
+    return (rows.groupBy("endpoint", "doncode", "kpi_year", "kpi_code").agg(current_number().alias("value"))
             .select("endpoint", F.col("doncode").alias("entity_id"), F.col("kpi_year").cast("int").alias("period"),
-                    F.col("kpi_code").alias("indicator"), "raw", parse_value("raw").alias("value"), "n_rows"))
+                    F.col("kpi_code").alias("indicator"), "value"))

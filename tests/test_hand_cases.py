@@ -80,14 +80,14 @@ def test_class_rules(spark, inputs):
     assert {e for e, s in sources.items() if s == "NSI"} == {"E12", "E13"}
 
 
-def test_whole_column_rule(spark, inputs):
+def test_whole_column_rule(spark, inputs, tmp_path):
     entities, observations = inputs
     grid = entities.select("entity_id", F.explode(F.array(*[F.lit(y) for y in YEARS])).alias("period"))
     grid = grid.select("*", F.explode(F.array(*[F.lit(c) for c in COLUMN.values()])).alias("indicator"))
     panel = grid.join(observations, ["entity_id", "period", "indicator"], "left")
     flags = spark.createDataFrame([(entity(c[0]), c[3], c[4]) for c in CASES],
                                   "entity_id string, submitted int, gov_submitted int")
-    filled = imp.impute_whole_column(panel, flags, CLASSES, 2022).where(F.col("period") == 2022).collect()
+    filled = imp.impute_whole_column(panel, flags, CLASSES, 2022, str(tmp_path / "series")).where(F.col("period") == 2022).collect()
     own = {entity(c[0]): COLUMN[c[1]] for c in CASES}
     got = {r["entity_id"]: (None if r["value"] is None else int(r["value"]))
            for r in filled if r["indicator"] == own[r["entity_id"]]}

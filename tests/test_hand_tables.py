@@ -6,11 +6,11 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from panelfill.operators import history, prepare, publish, reports
-from panelfill.operators.panel import pivot_first
+from panelfill.operators import history, impute, prepare, publish, reconcile, reports
+from panelfill.operators.panel import namesake_entities, pivot_first
 from panelfill.plans.survey import Survey
 from panelfill.sources.audit_logs import audit_cells
-from panelfill.sources.codebook import indicator_classes
+from panelfill.sources.codebook import IndicatorClasses, indicator_classes
 
 DAY = dt.datetime(2024, 1, 1)
 REQUESTS = "kpicode string, year int, don_code string, value long, source string, user string"
@@ -91,3 +91,52 @@ def test_wide_panel_keeps_the_survey_order(spark, small):
     classes = indicator_classes(spark.read.parquet(f"{small}/indicator_codebook.parquet"))
     empty = spark.createDataFrame([], "entity_id string, period int, indicator string, raw string, value double")
     assert pivot_first(empty, classes).columns[2:5] == ["KPI_ReachShelter_CPD", "KPI_ReachHealth_CPD", "KPI_ReachWater_CPD"]
+
+
+OVERRIDES = "override_id long, doncode string, kpi_code string, year int, value long, entered_at timestamp_ntz"
+
+
+def test_override_report_lists_the_winner_of_each_cell(spark):
+    cells = spark.createDataFrame([("E1", "K1", 5), ("E2", "K1", 7), ("E3", "K1", None)], "entity_id string, indicator string, value long")
+    overrides = spark.createDataFrame([
+        (1, "E1", "K1", 2023, 10, at(1)), (2, "E1", "K1", 2023, 12, at(1)),  # a tie on time: the larger id
+        (3, "E2", "K1", 2023, None, at(1)),                                  # clears the cell
+        (4, "E3", "K1", 2023, 3, at(1)), (5, "E9", "K1", 2023, 1, at(1))], OVERRIDES)  # an unknown entity
+    got = {r.entity_id: (r.old, r.new, r.difference, r.override_id, r.n_overrides)
+           for r in prepare.override_report(cells, overrides, 2023, ["K1"]).collect()}
+    assert got == {"E1": (5, 12, 7, 2, 2), "E2": (7, None, None, 3, 1), "E3": (None, 3, None, 4, 1)}
+
+
+def test_forced_entities_are_filled_though_they_submitted(spark):
+    classes = IndicatorClasses((), ("K1",), ("K2",), ("KPI_WasSubmitted", "KPI_NSGS_WasSubmitted"), {})
+    entities = spark.createDataFrame([("E1",), ("E2",)], "entity_id string")
+    values = [(e, y, k, v) for e in ("E1", "E2", "E9") for y, k, v in
+              [(2022, "K1", 4.0), (2022, "K2", 5.0), (2023, "KPI_WasSubmitted", 1.0), (2023, "KPI_NSGS_WasSubmitted", 1.0)]]
+    observations = spark.createDataFrame(values, "entity_id string, period int, indicator string, value double")
+    forced = spark.createDataFrame([("E1",), ("E9",)], "entity_id string")  # the second is not registered
+    inputs = impute.fill_inputs(entities, observations, classes, [2023], forced=forced)
+    got = {(r.entity_id, r.indicator): (r.value, r.method) for r in impute.impute_target_year(inputs).collect()}
+    assert got == {("E1", "K1"): (4.0, "carry"), ("E1", "K2"): (5.0, "carry"), ("E2", "K1"): (None, "missing"), ("E2", "K2"): (None, "missing")}
+
+
+def test_older_diff_counts_cleared_cells_as_changed(spark):
+    final = spark.createDataFrame([
+        ("E1", "K1", None, None, "I", "override"), ("E2", "K1", None, None, "I", "missing"), ("E3", "K1", 4, 4, "NSI", "reported"),
+        ("E4", "K1", 4, 5, "NSI", "reported"), ("E1", "K2", 4, None, "NSI", "reported")],  # K2 was never published
+        "entity_id string, indicator string, value long, current long, source string, method string")
+    got = {(r.entity_id, r.indicator): r.changed for r in reconcile.legacy_diff_carried(final).collect()}
+    assert got == {("E1", "K1"): True, ("E2", "K1"): False, ("E3", "K1"): False, ("E4", "K1"): True}
+
+
+def test_audit_files_against_the_requests_sent(spark):
+    logs = spark.createDataFrame([(1, "imputed_values_2023_01_02_2024_03_04_05.csv", "E1,K1_IP,5\nE2,K1_IP,6\nE3,K1_IP,7")],
+                                 "log_id long, file_name string, content string")
+    posts = spark.createDataFrame([(k, 1, at(1), "K1_IP", e, "5", "I", 2023, status, "") for k, (e, status) in enumerate(
+        [("E1", 200), ("E2", 500), ("E4", 200), ("E5", 500)])], POSTS)
+    got = {(r.entity_id, r.kind) for r in history.audit_log_mismatches(logs, posts).collect()}
+    assert got == {("E3", "logged_not_sent"), ("E4", "sent_not_logged")}
+
+
+def test_namesakes_are_found_after_trimming(spark):
+    entities = spark.createDataFrame([("E2", "Red"), ("E1", " Red "), ("E3", "red"), ("E4", None), ("E5", None)], "entity_id string, entity_name string")
+    assert [tuple(r) for r in namesake_entities(entities).collect()] == [("Red", 2, ["E1", "E2"])]

@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+import re
+
+import pytest
 from pyspark.sql import functions as F
 
-from panelfill.plans import jobs
+from panelfill.plans import jobs, runs
 from panelfill.plans.ingest import IncrementalObservations
 from panelfill.streaming import jobs as stream_jobs
+from panelfill.streaming.changelog import Changelog
 
 from conftest import rows_of
 
 OBS = ["entity_id", "period", "indicator", "raw", "value", "n_rows"]
+REQUESTS = ["kpicode", "year", "don_code", "value", "source", "user"]
 
 
 def test_incremental_ingest_any_batches(spark, small, tmp_path):
@@ -57,9 +62,55 @@ def test_stream_outbox_matches_batch_outbox(spark, small):
 
 
 def test_changelog_compaction_keeps_the_latest_rows(spark, tmp_path):
-    from panelfill.streaming.changelog import Changelog
     log = Changelog(str(tmp_path / "log"), ["k"], compact_every=2)
     for batch_id, rows in enumerate([[("a", 1), ("b", 1)], [("a", 2)], [("c", 3)], [("b", 4)], [("a", 5)]]):
         log.append(spark.createDataFrame(rows, "k string, v int"), batch_id)
     got = sorted(tuple(r) for r in log.latest(spark).collect())
     assert got == [("a", 5), ("b", 4), ("c", 3)]
+
+
+def test_ingest_started_again_on_its_folder_counts_no_row_twice(spark, small, tmp_path):
+    expected = rows_of(jobs.scan_observations(spark, small).collect(), OBS)
+    for batches in (2, 5):  # the second start has bounds below the committed position
+        got = runs.restart_ingest(spark, small, batches=batches, out=str(tmp_path / "state")).collect()
+        assert rows_of(got, OBS) == expected
+
+
+def _landed_without(spark, source, landed, entity):
+    """A copy of the tables whose registry lacks an entity."""
+    for table in ("indicator_codebook", "kpi_values", "manual_overrides"):
+        spark.read.parquet(f"{source}/{table}.parquet").write.parquet(str(landed / f"{table}.parquet"))
+    pages = spark.read.parquet(f"{source}/entity_pages.parquet")
+    pages.where(~F.contains("body", F.lit(entity))).write.parquet(str(landed / "entity_pages.parquet"))
+    return pages.where(F.contains("body", F.lit(entity)))
+
+
+def test_outbox_stream_stopped_before_new_entities_were_recomputed(spark, small, tmp_path, monkeypatch):
+    expected = rows_of(jobs.publish_requests(spark, small).collect(), REQUESTS)
+    some = jobs.publish_requests(spark, small).first()["don_code"]
+    landed, out = tmp_path / "landed", str(tmp_path / "out")
+    late = _landed_without(spark, small, landed, some)
+    first = stream_jobs.stream_publish_outbox(spark, str(landed), out=out).collect()
+    assert some not in {r["don_code"] for r in first}
+    late.write.mode("append").parquet(str(landed / "entity_pages.parquet"))
+
+    def stopped(self, *args):
+        raise RuntimeError("stopped")
+    with monkeypatch.context() as m:  # stops after the new registry was saved
+        m.setattr(Changelog, "append", stopped)
+        with pytest.raises(RuntimeError):
+            stream_jobs.stream_publish_outbox(spark, str(landed), out=out)
+    got = stream_jobs.stream_publish_outbox(spark, str(landed), out=out).collect()
+    assert rows_of(got, REQUESTS) == expected
+
+
+def test_changelog_reads_only_the_buckets_asked_for(spark, tmp_path):
+    log = Changelog(str(tmp_path / "log"), ["k"], compact_every=2, bucket_by="k", buckets=8)
+    for batch_id in range(4):
+        log.append(spark.createDataFrame([(f"key{n}", batch_id) for n in range(40)], "k string, v int"), batch_id)
+    one = spark.createDataFrame([("key7",)], "k string")
+    rows = log.latest(spark, log.touched_buckets(one, "k"))
+    assert [r["v"] for r in rows.where("k = 'key7'").collect()] == [3]
+    assert rows.count() < 40
+    filters = re.findall(r"PartitionFilters: \[(.*?)\]", rows._jdf.queryExecution().executedPlan().toString())
+    assert filters and all("bucket" in f for f in filters)
