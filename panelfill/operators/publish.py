@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelfill.functions.naming import base_name, published_name, run_stamp
+from panelfill.functions.values import current_number, to_publish_value
 from panelfill.spec import DEFAULT_SPEC, Spec
 
 REQUEST_COLUMNS = ["kpicode", "year", "don_code", "value", "source", "user"]
@@ -172,3 +173,37 @@ def publish_resume(requests: DataFrame, post_results: DataFrame, run_start: _dt.
     same = ((F.col("r.kpicode") == F.col("a.kpicode")) & (F.col("r.year") == F.col("a.year"))
             & (F.col("r.don_code") == F.col("a.don_code")) & (sent_text == F.col("a.text")))
     return r.join(a, same, "left_anti").select(*REQUEST_COLUMNS)
+
+
+def latest_run(post_results: DataFrame) -> int | None:
+    """The run that sent the latest request (ties to the larger post id)."""
+    return post_results.agg(F.max_by("log_id", F.struct("posted_at", "post_id"))).first()[0]
+
+
+def undo_requests(post_results: DataFrame, kpi_values: DataFrame, run: int, user: str, spec: Spec = DEFAULT_SPEC) -> DataFrame:
+    """The requests that give every cell changed by a run the value that was public before it.
+
+    That is the latest value posted by another run or landed from the API
+    before the run's first request; a post counts before a landing of the
+    same time.  Without one the cell is cleared.  Left out are cells that would not
+    change, and cells that another run has changed since.  The source label is
+    that of the earlier post, or 'I' where the value comes from a landing.
+    """
+    began = post_results.where(F.col("log_id") == run).agg(F.min("posted_at")).first()[0]
+    cell, began = ["kpicode", "year", "don_code"], wall_clock(began or _dt.datetime(1970, 1, 1))
+    place, own = F.struct("posted_at", "post_id"), F.col("log_id").eqNullSafe(run)
+    earlier = ~own & (F.col("posted_at") < began)
+    posts = (post_results.where(F.col("status") == 200).withColumn("number", posted_integer("value")).groupBy(*cell)
+             .agg(F.max(F.when(own, place)).alias("last_own"), F.max_by("number", F.when(own, place)).alias("undone"),
+                  F.max(F.when(~own, place)).alias("last_other"), F.max(F.when(earlier, F.col("posted_at"))).alias("posted_before"),
+                  F.max_by(F.struct("number", "source"), F.when(earlier, place)).alias("posted"))
+             .where("last_own is not null and (last_other is null or last_other < last_own)"))
+    landed = (kpi_values.where((F.col("endpoint") == spec.published_endpoint) & F.endswith("kpi_code", F.lit(spec.published_suffix))
+                               & F.col("value").isNotNull() & (F.col("fetched_at") < began))
+              .groupBy(F.col("kpi_code").alias("kpicode"), F.col("kpi_year").cast("int").alias("year"), F.col("doncode").alias("don_code"))
+              .agg(to_publish_value(current_number()).alias("landed"), F.max("fetched_at").alias("landed_at")))
+    by_post = F.col("posted_before").isNotNull() & (F.col("landed_at").isNull() | (F.col("posted_before") >= F.col("landed_at")))
+    return (posts.join(landed, cell, "left")
+            .select(*cell, F.when(by_post, F.col("posted.number")).otherwise(F.col("landed")).alias("value"),
+                    F.coalesce(F.when(by_post, F.col("posted.source")), F.lit(spec.imputed_label)).alias("source"), F.lit(user).alias("user"), "undone")
+            .where(~F.col("value").eqNullSafe(F.col("undone"))))

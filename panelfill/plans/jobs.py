@@ -21,6 +21,7 @@ from panelfill.operators import publish as pub
 from panelfill.operators import reconcile as rec
 from panelfill.operators import replay
 from panelfill.operators import reports as rep
+from panelfill.operators import tracing
 from panelfill.operators.backtest import imputation_backtest as _imputation_backtest
 from panelfill.sources.audit_logs import read_audit_files, read_audit_logs as _read_audit_logs
 from panelfill.sources.codebook import indicator_counts as _indicator_counts
@@ -214,6 +215,27 @@ def weekly_recalculation(spark: SparkSession, folder: str, target: int = T, out:
     return replay.weekly_recalculation(_written(daily, "weekly_recalculation", out), s.entities, s.classes, target, s.spec)
 
 
+def replay_past_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """Each value that earlier runs sent against what the rules give from the data of that time."""
+    s = Survey(spark, folder)
+    return replay.replay_past_runs(s.tables.post_results, s.tables.kpi_values, s.tables.manual_overrides, s.entities, s.classes, s.spec)
+
+
+def trend_breakdown(spark: SparkSession, folder: str, years: Sequence[int] = tuple(range(2020, 2024))) -> DataFrame:
+    """Yearly changes of each total, split into real change and change from gaps and fills."""
+    targets = sorted({y - k for y in years for k in (0, 1)})
+    return tracing.trend_breakdown(backfill(spark, folder, targets), years)
+
+
+def value_lineage(spark: SparkSession, folder: str, target: int = T, out: str | None = None) -> DataFrame:
+    """The landed records and overrides that each target-year value rests on."""
+    s = Survey(spark, folder)
+    codes = s.classes.imputable + [s.spec.submitted_flag, s.spec.section_flag]
+    records = _written(tracing.current_records(s.tables.kpi_values, codes, range(target - s.spec.lookback, target + 1), s.spec), "value_lineage", out)
+    imputed = imp.impute(imp.fill_inputs(s.entities, records, s.classes, [target], s.spec))
+    return tracing.value_lineage(imputed, records, s.tables.manual_overrides, target, s.classes.imputable)
+
+
 # -- overrides and review -----------------------------------------------------
 def apply_overrides(spark: SparkSession, folder: str, target: int = T) -> DataFrame:
     """Prepared cells after analysts' corrections."""
@@ -288,6 +310,13 @@ def apply_publish(spark: SparkSession, folder: str, target: int = T, out: str |
     return _written(pub.published_after(s.diff(target), target), "published_snapshot", out)
 
 
+def undo_run(spark: SparkSession, folder: str, run: int | None = None, user: str = USER, out: str | None = None) -> DataFrame:
+    """Undo a publishing run (default: the latest): requests that restore what was public before, written as an outbox by year."""
+    t = Survey(spark, folder).tables
+    run = pub.latest_run(t.post_results) if run is None else run
+    return _written(pub.undo_requests(t.post_results, t.kpi_values, run, user), "undo_run", out, "year")
+
+
 def publish_failures(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Requests of earlier runs the server refused, written as the failure table."""
     return _written(pub.publish_failures(Survey(spark, folder).tables.post_results), "publish_failures", out)
@@ -354,6 +383,12 @@ def published_drift(spark: SparkSession, folder: str) -> DataFrame:
                                 s.spec)
 
 
+def published_estimate_errors(spark: SparkSession, folder: str) -> DataFrame:
+    """How far estimates that were public before an entity reported were off."""
+    s = Survey(spark, folder)
+    return hist.published_estimate_errors(s.tables.kpi_values, s.entities, s.classes.imputable, s.spec)
+
+
 def published_history(spark: SparkSession, folder: str) -> DataFrame:
     """Every version of each published value with the time it was valid."""
     s = Survey(spark, folder)
