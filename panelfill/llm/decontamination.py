@@ -95,9 +95,9 @@ def contamination_report(docs: DataFrame, benchmark: DataFrame, width: int = WID
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, width: int = WIDTH, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The documents without any benchmark window, columns unchanged."""
+    """The documents without any benchmark window, columns unchanged; all of them if the benchmark is empty."""
     hit = contaminated_documents(docs, benchmark, width, id_col, text_col).select(F.col("doc_id").alias("hit_id"), F.col("mark").alias("hit_mark"))
-    return docs.join(hit, docs[id_col].eqNullSafe(F.col("hit_id")) & (F.xxhash64(docs[text_col]) == F.col("hit_mark")), "left_anti")
+    return docs.join(hit, docs[id_col].eqNullSafe(hit["hit_id"]) & (F.xxhash64(docs[text_col]) == hit["hit_mark"]), "left_anti")
 
 
 def document_contamination(spark: SparkSession, folder: str) -> DataFrame:

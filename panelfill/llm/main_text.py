@@ -7,6 +7,8 @@ lie inside and outside of the main text.  An element that never holds main
 text (a menu, an advert, reader comments) counts as a single tag, wherever it
 stands, and its words are left out.  An element that holds an article is never
 left out, whatever its name, unless it is the reader comments after an article.
+If most of the best region lies in an article element, the main text is that
+element, from its first word to its last.
 """
 
 from __future__ import annotations
@@ -46,7 +48,7 @@ _OPEN_END = set("p li dt dd td th tr option".split())
 
 
 def read_tokens(page: str) -> Iterator[tuple[str, str, bool]]:
-    """(kind, value, block): words with kind "text", or a tag with its name; nothing from inside an element without main text."""
+    """(kind, value, block): words with kind "text", or a tag with its name, "/" for an end tag; nothing from inside an element without main text."""
     held, asides, depth = [], {}, Counter()  # asides: open elements to leave out, with where their content starts in held
     article, seen, comments = 0, False, None
     for found in _TOKEN.finditer(page):
@@ -66,7 +68,7 @@ def read_tokens(page: str) -> Iterator[tuple[str, str, bool]]:
             if end and own in asides:
                 _close(own, asides, held)
             else:
-                held.append((name, "", name in _BLOCKS))
+                held.append((name, "/" if end else "", name in _BLOCKS))
             if name == "main" or name == "article" and comments not in asides:
                 article = max(0, article + (-1 if end else 1))
                 seen = seen or end or name == "article"
@@ -116,13 +118,20 @@ def weigh(counts: Counter) -> dict[str, float]:
 
 def main_text(page: str, weights: dict[str, float]) -> str:
     """The blocks of the best region, joined by empty lines."""
-    blocks, now, best, total, start, region = [[]], [], 0.0, 0.0, 0, (0, 0)
+    blocks, best, total, start, region = [[]], 0.0, 0.0, 0, (0, 0)
+    articles, opened, depth = [], 0, 0
     for kind, value, block in read_tokens(page):
         if kind == "text":
             total += len(value.split()) * weights.get(kind, 1.0)
             blocks[-1].append(value)
         else:
             total += weights.get(kind, -0.3)
+            if kind == "article":
+                if value and depth == 1:
+                    articles.append((opened, len(blocks)))
+                elif not value and not depth:
+                    opened = len(blocks)
+                depth = max(0, depth + (-1 if value else 1))
             if block:
                 blocks.append([])
             elif kind == "br":
@@ -131,14 +140,24 @@ def main_text(page: str, weights: dict[str, float]) -> str:
             best, region = total, (start, len(blocks))
         if total <= 0:
             total, start = 0.0, len(blocks) - 1
+    if depth:
+        articles.append((opened, len(blocks)))
+    if articles:
+        words = [sum(len(x.split()) for x in b) for b in blocks]
+        shared = [sum(words[max(a, region[0]):min(b, region[1])]) for a, b in articles]
+        if 2 * sum(shared) > sum(words[slice(*region)]):
+            region = articles[shared.index(max(shared))]
     parts = (" ".join(html.unescape("".join(b)).split()) for b in blocks[region[0]:region[1]])
     return "\n\n".join(p for p in parts if p)
 
 
 def learn_weights(pages: DataFrame, html_col: str = "html", most: int = LABELLED) -> dict[str, float]:
     """Weights from at most ``most`` pages that mark their main text as their only article element."""
-    marked = pages.where(F.regexp_count(F.lower(html_col), F.lit("<article[ >]")) == 1)
-    picked = marked.select(html_col).orderBy(F.xxhash64(html_col)).limit(most)
+    page = F.col(html_col)
+    marked = pages.where(F.regexp_count(F.lower(page), F.lit("<article[ >]")) == 1).select(page.alias("page"), F.xxhash64(page).alias("hash"))
+    # Hashes alone are sorted; then only the pages picked are read.  Copies of a page count once.
+    last = marked.select("hash").distinct().orderBy("hash").limit(most).agg(F.max("hash")).first()[0]
+    picked = marked.where(F.col("hash") <= F.lit(last)).dropDuplicates(["hash"]).select("page")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = Counter()
@@ -153,8 +172,11 @@ def learn_weights(pages: DataFrame, html_col: str = "html", most: int = LABELLED
 
 
 def extract_main_text(pages: DataFrame, weights: dict[str, float], html_col: str = "html") -> DataFrame:
-    """All columns but the page, and ``text``: its main text, empty for a null page or one without any."""
-    names = [c for c in pages.columns if c != html_col]
+    """All columns but the page, and ``text``: its main text, empty for a null page or one without any.
+
+    A column ``text`` of the pages is replaced.  Repeated rows stay; an empty table gives no rows.
+    """
+    names = [c for c in pages.columns if c not in (html_col, "text")]
     plain = pages.select(html_col, *names).toDF("page", *[f"c{i}" for i in range(len(names))])
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

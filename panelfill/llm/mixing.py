@@ -59,6 +59,8 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), most: flo
     folder = new_run_folder(docs.sparkSession, "mixing")
     size = F.coalesce(F.regexp_count(F.col(text_col), F.lit(WORD)), F.lit(0)).cast("long")
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(source_col).alias("source"), size.alias("size"))
+    # Sorting by ranges reads its rows twice; written sizes spare a second count of words.
+    rows = save_table(rows, f"{folder}/sizes")
     placed = with_positions(rows, [F.col("source").asc_nulls_last(), "size", F.xxhash64("doc_id"), "doc_id"], f"{folder}/placed")
     sources = save_table(placed.groupBy("source").agg(F.sum("size").alias("source_size"), F.min("position").alias("start")), f"{folder}/sources")
     targets = source_targets(sources.select("source", "source_size"), weights, most, folder)

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from panelfill.session import new_run_folder, save_table
 
+from .columns import free_names
 from .tokens import encoder, read_definition
 
 CAPACITY = 2048
@@ -131,21 +132,23 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """The pieces with the sequence each lies in and its offset there; sequences have no gaps.
 
     ``pieces`` needs a column ``length`` of 1 to ``capacity``; its other
-    columns stay.  Pieces are dealt at random into groups of about ``GROUP``,
+    columns stay, but for any named ``sequence_id`` or ``offset``.  Pieces are dealt at random into groups of about ``GROUP``,
     however many there are, and each group is packed by one task.  An empty
     table gives an empty result.
     """
+    pieces = pieces.drop("sequence_id", "offset")
+    group, = free_names(pieces, "group")
     stored = save_table(pieces, new_run_folder(pieces.sparkSession, "packing"))
     groups = stored.count() // GROUP + 1
-    dealt = stored.withColumn("group", F.pmod(F.xxhash64(*stored.columns), F.lit(groups)))
+    dealt = stored.withColumn(group, F.pmod(F.xxhash64(*stored.columns), F.lit(groups)))
 
     def fill(table: pa.Table) -> pa.Table:
         sequence, offset = fill_sequences(table.column("length").to_numpy(), capacity)
-        named = table.column("group").to_numpy() * (1 << 32) + sequence
-        return table.drop(["group"]).append_column("sequence_id", pa.array(named)).append_column("offset", pa.array(offset))
+        named = table.column(group).to_numpy() * (1 << 32) + sequence
+        return table.drop([group]).append_column("sequence_id", pa.array(named)).append_column("offset", pa.array(offset))
 
     kinds = ", ".join(f"`{n}` {t}" for n, t in stored.dtypes)
-    return dealt.groupBy("group").applyInArrow(fill, f"{kinds}, sequence_id long, offset long")
+    return dealt.groupBy(group).applyInArrow(fill, f"{kinds}, sequence_id long, offset long")
 
 
 def packed_documents(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY) -> DataFrame:

@@ -19,6 +19,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
+from .columns import free_names
+
 GRAM = 40
 GUARANTEE = 50
 
@@ -84,20 +86,23 @@ def repeated_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     return merged.groupBy("doc_id", "mark").agg(F.array_sort(F.collect_list(F.struct("first", "last"))).alias("removed"))
 
 
-def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", removed: str = "removed") -> DataFrame:
     """All rows and columns, the text without repeated runs, and ``removed`` with their lines (null where nothing was removed).
 
     The first occurrence of a passage stays, in the document with the smallest
     id.  A null or empty text stays as it is.  A document that repeats earlier
-    ones from end to end is left with an empty text.
+    ones from end to end is left with an empty text.  A column named like
+    ``removed`` is replaced.  An empty table gives no rows.
     """
-    runs = repeated_runs(docs, id_col, text_col).withColumnsRenamed({"doc_id": "_id", "mark": "_mark"})
-    joined = docs.join(runs, docs[id_col].eqNullSafe(F.col("_id")) & (F.xxhash64(docs[text_col]) == F.col("_mark")), "left").drop("_id", "_mark")
+    docs = docs.drop(removed)
+    own_id, own_mark = free_names(docs, "run_id", "run_mark")
+    runs = repeated_runs(docs, id_col, text_col).toDF(own_id, own_mark, removed)
+    joined = docs.join(runs, docs[id_col].eqNullSafe(runs[own_id]) & (F.xxhash64(docs[text_col]) == runs[own_mark]), "left").drop(own_id, own_mark)
     lines = _lines(text_col)
-    gaps = F.transform(F.sequence(F.lit(0), F.size("removed")), lambda k: F.struct(
-        F.when(k == 0, 0).otherwise(F.get("removed", k - 1)["last"] + 1).alias("a"), F.coalesce(F.get("removed", k)["first"], F.size(lines)).alias("b")))
+    gaps = F.transform(F.sequence(F.lit(0), F.size(removed)), lambda k: F.struct(
+        F.when(k == 0, 0).otherwise(F.get(removed, k - 1)["last"] + 1).alias("a"), F.coalesce(F.get(removed, k)["first"], F.size(lines)).alias("b")))
     kept = F.flatten(F.transform(gaps, lambda g: F.slice(lines, g["a"] + 1, F.greatest(g["b"] - g["a"], F.lit(0)))))
-    return joined.withColumn(text_col, F.when(F.col("removed").isNull(), F.col(text_col)).otherwise(F.array_join(kept, "\n")))
+    return joined.withColumn(text_col, F.when(F.col(removed).isNull(), F.col(text_col)).otherwise(F.array_join(kept, "\n")))
 
 
 def document_passages(spark: SparkSession, folder: str) -> DataFrame:
