@@ -3,6 +3,11 @@
 Each stage takes the documents that the one before it kept.  ``run`` writes
 every stage as Parquet in the folder that ``spark.checkpoint.dir`` names and
 reads it again, so a lost executor repeats one stage at most.
+
+Null and empty texts have no words, so the quality rules drop them.  Repeated
+rows are judged alike; near-duplicate removal keeps those of the smallest id.
+An empty table passes through all stages.  Further columns ride along to the
+last stage.
 """
 
 from __future__ import annotations
@@ -12,6 +17,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelfill.llm.columns import free_names
 from panelfill.llm.decontamination import drop_contaminated
 from panelfill.llm.near_duplicates import drop_near_duplicates
 from panelfill.llm.packing import packed_documents
@@ -27,9 +33,10 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cuts passages of lines that occur earlier in the corpus; a document with nothing left goes."""
-    cleaned = remove_repeated_passages(docs)
-    left = cleaned.where("removed is null or text != ''")
-    return left.withColumn("n_chars", F.when(F.col("removed").isNull(), F.col("n_chars")).otherwise(
+    removed, = free_names(docs, "removed")
+    cleaned = remove_repeated_passages(docs, removed=removed)
+    left = cleaned.where(F.col(removed).isNull() | (F.col("text") != ""))
+    return left.withColumn("n_chars", F.when(F.col(removed).isNull(), F.col("n_chars")).otherwise(
         F.char_length("text").cast(docs.schema["n_chars"].dataType))).select(docs.columns)
 
 
