@@ -8,20 +8,23 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-#: Used where a session names no folder.
+#: Used where a session on one machine names no folder.
 default_folder: str | None = None
 
 
 def shared_folder(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``, which every executor must reach.
 
-    Without the setting an application may name its own in ``default_folder``.
+    Without the setting an application may name its own in ``default_folder``,
+    which only sessions with a local master use.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
-    configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir") or default_folder
+    configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir")
+    if not configured and sc.master.startswith("local"):
+        configured = default_folder
     if configured:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir() or configured
