@@ -6,6 +6,7 @@ import math
 import os
 import tempfile
 import datetime as dt
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import SparkSession
@@ -37,8 +38,10 @@ def small() -> str:
 
 
 def _norm(v):
-    if isinstance(v, float):
-        return None if math.isnan(v) else round(v, 6)
+    if isinstance(v, Decimal):
+        v = float(v)
+    if isinstance(v, float):  # the last digits of large sums depend on the order of their terms
+        return None if math.isnan(v) else round(v, 6) if abs(v) < 1e6 else float(f"{v:.13g}")
     if isinstance(v, (dt.date, dt.datetime)) or hasattr(v, "isoformat"):
         import pandas as pd
         return pd.Timestamp(v).isoformat()
