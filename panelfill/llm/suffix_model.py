@@ -1,17 +1,19 @@
-"""Language-model scores from a probabilistic suffix tree over word symbols.
+"""Language-model scores from a probabilistic suffix tree over words.
 
 Frequent words are symbols of their own; every other word belongs to the
 symbol of its last two bytes, and within the symbol its probability follows
-its count.  The tree's states are recent symbols (none, one or two).  A longer
-state is kept only where its next-symbol distribution diverges from that of
-its shorter suffix by more than the cost of storing it.  Each distribution is
-smoothed with that of its suffix, and a text is scored from the longest state
-that matches at each word.
-
-What a task needs in memory is bounded by shares of the corpus, not by its
-size: at most 1 / ``SYMBOL_SHARE`` words and as many states, and at most
-1 / ``LISTED_SHARE`` counts per depth.  The counts of all rarer words stay in a
-table and are joined.
+its count.  The upper states of the tree are recent symbols (none, one or
+two).  A longer one is kept only where its next-symbol distribution diverges
+from that of its shorter suffix by more than the cost of storing it.  Below
+them every word of the corpus is a state with the counts of all words that
+ever followed it.  Each distribution is smoothed with that of the state above.
+
+The upper states are bounded by shares of the corpus: at most
+1 / ``SYMBOL_SHARE`` symbols and as many pairs, and at most 1 / ``LISTED_SHARE``
+counts per depth.  They travel with the tasks, as do the counts of the most
+frequent words and word pairs.  All other words and pairs, however rare and
+however many, are counted by a shuffle, together with the places that ask for
+them.  No such word or pair has more than a ``SYMBOL_SHARE`` of all tokens.
 """
 
 from __future__ import annotations
@@ -22,8 +24,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelfill.session import new_run_folder, save_table
@@ -35,6 +36,10 @@ LISTED_SHARE = 1e-6
 DEPTH = 2
 #: Weight of the shorter state's distribution, in occurrences.
 PRIOR = 8.0
+#: Words and word pairs with at least this share of the tokens are counted in the tasks, not by the shuffle.
+CARRIED_SHARE = 1e-6
+#: A word that occurs n times weighs the distribution above it as WEIGHT * n ** POWER occurrences.
+WEIGHT, POWER = 2.0, 0.7
 
 END = np.uint64(0x5D0C1E7DE57A9B31)
 
@@ -102,6 +107,45 @@ def lookup(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return at, keys[at] == wanted
 
 
+@dataclass
+class Model:
+    """What every task needs: the tree, and the counts of the most frequent words and pairs of symbols."""
+
+    tree: Tree
+    n_heads: int
+    log_members: np.ndarray
+    words: np.ndarray
+    counts: np.ndarray
+    weights: np.ndarray
+    pairs: np.ndarray
+    pair_counts: np.ndarray
+    rare_weight: float
+
+    def scores(self, hashes: np.ndarray, endings: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Per token: its count (0 where not carried), whether it is carried, the word before it, its log
+        probability as far as known here, the log of the upper states' weighted probability, and whether the pair's count is in it.
+        """
+        tree, size = self.tree, self.tree.symbols.size
+        own = tree.symbols.of(hashes, endings)
+        before, last = _history(own, at, tree.symbols.end)
+        place, carried = lookup(self.words, hashes)
+        n = np.zeros(len(hashes))
+        n[carried] = self.counts[place[carried]]
+        above = tree.log_p(tree.states(before, last), own) + np.where(own < self.n_heads, 0.0, np.log(n + 1) - self.log_members[own])
+
+        previous = np.concatenate([[END], hashes[:-1]])
+        previous[at[:-1]] = END
+        place, known = lookup(self.words, previous)
+        n_previous, weight = np.zeros(len(hashes)), np.full(len(hashes), self.rare_weight)
+        n_previous[known], weight[known] = self.counts[place[known]], self.weights[place[known]]
+        weighted = above + np.log(weight)
+        # Where the word before is rare, its count comes from the shuffle.
+        log_p = weighted - np.where(known, np.log(n_previous + weight), 0.0)
+        place, paired = lookup(self.pairs, last * size + own)
+        log_p[paired] += np.log1p(self.pair_counts[place[paired]] * np.exp(-weighted[paired]))
+        return n, carried, previous, log_p, weighted, paired
+
+
 def _tokens(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
     """First row, token hashes with one end per text, their endings, and the tokens before each text."""
     for first, _, data, bounds in W.slices(texts):
@@ -235,6 +279,9 @@ def score_documents(docs: DataFrame, held_out: str, id_col: str = "doc_id", text
         numbers = _grow(tree, keys, times.astype(float), totals, parents)
         if depth == 1:
             tree.one = numbers
+            exact = (keys // symbols.size < len(heads)) & (keys % symbols.size < len(heads)) & (times >= CARRIED_SHARE * n)
+            order = np.argsort(keys[exact])
+            pairs, pair_n = keys[exact][order], times[exact][order].astype(float)
             often = (times >= SYMBOL_SHARE * n) & (numbers[keys % symbols.size] > 0)
             order = np.argsort(keys[often])
             states, totals = keys[often][order], times[often][order].astype(float)
@@ -242,47 +289,63 @@ def score_documents(docs: DataFrame, held_out: str, id_col: str = "doc_id", text
         else:
             tree.pairs, tree.pair_states = states, numbers
 
-    # Counts of common words travel with the model; rarer ones are joined below.
-    common, common_n = _columns(counts.where(F.col("n") >= max(1.0, LISTED_SHARE * n)), "word", "n")
+    # The most frequent words and pairs are counted here, all others by the shuffle below.
+    least = max(1.0, CARRIED_SHARE * n)
+    common, common_n = _columns(counts.where(F.col("n") >= least), "word", "n")
     common = common.view(np.uint64)
     order = np.argsort(common)
-    common, common_log = common[order], np.log10(common_n[order] + 1.0)
-    log_members = np.log10(members)
-    model = spark.sparkContext.broadcast((tree, common, common_log, log_members, len(heads)))
+    common, common_n = common[order], common_n[order].astype(float)
+    typical = counts.where(F.col("n") < least).agg((F.sum(F.col("n") * F.log("n")) / F.sum("n")).alias("x")).first().x
+    rare_weight = WEIGHT * float(np.exp(typical or 0.0)) ** POWER
+    model = spark.sparkContext.broadcast(Model(tree, len(heads), np.log(members), common, common_n, WEIGHT * common_n ** POWER,
+                                               pairs, pair_n, rare_weight))
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tree, common, common_log, log_members, n_heads = model.value
-        row = TaskContext.get().partitionId() << 36
+    def sum_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, hashes, endings, at in _tokens(batch.column(3)):
+                n, carried, _, log_p, _, _ = model.value.scores(hashes, endings, at)
+                known, plain, learnt = (np.add.reduceat(x, at[:-1]) for x in (carried.astype(np.int64), np.log10(n + 1), log_p))
+                own = batch.slice(first, len(at) - 1)
+                yield pa.RecordBatch.from_arrays([own.column(0), own.column(1), own.column(2), pa.array(np.diff(at)), pa.array(known),
+                                                  pa.array(plain), pa.array(learnt)],
+                                                 names=["row", "doc_id", "held_out", "n_tokens", "known", "plain", "learnt"])
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, hashes, endings, at in _tokens(batch.column(2)):
-                own = tree.symbols.of(hashes, endings)
-                before, last = _history(own, at, tree.symbols.end)
-                place, found = lookup(common, hashes)
-                plain = np.where(found, common_log[place] if len(common) else 0.0, 0.0)
-                inner = np.where(own < n_heads, 0.0, plain - log_members[own])
-                learnt = tree.log_p(tree.states(before, last), own) / np.log(10) + inner
-                rare = np.flatnonzero(~found)
-                sums = [np.add.reduceat(x, at[:-1]) for x in (plain, learnt, found.astype(np.int64))]
-                lists = pa.ListArray.from_arrays(pa.array(np.searchsorted(rare, at).astype(np.int32)), pa.array(hashes[rare].view(np.int64)))
-                size = len(at) - 1
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(row + np.arange(size)), batch.column(0)[first:first + size], batch.column(1)[first:first + size],
-                     pa.array(np.diff(at)), pa.array(sums[2]), pa.array(sums[0]), pa.array(sums[1]), lists],
-                    names=["row", "doc_id", "held_out", "n_tokens", "known", "plain", "learnt", "rare"])
-                row += size
-
-    kind = dict(rows.dtypes)["doc_id"]
-    scored = save_table(rows.mapInArrow(score, f"row long, doc_id {kind}, held_out boolean, n_tokens long, known long, "
-                                               "plain double, learnt double, rare array<long>"), f"{folder}/scored")
-    rare = (scored.select("row", F.explode("rare").alias("word"))
-            .join(counts.where(F.col("n") < max(1.0, LISTED_SHARE * n)).select("word", "n"), "word")
-            .groupBy("row").agg(F.sum(F.log10(F.col("n") + 1.0)).alias("more"), F.count("*").alias("also")))
-    more = F.coalesce("more", F.lit(0.0))
-    return scored.drop("rare").join(rare, "row", "left").select(
-        "doc_id", "held_out", "n_tokens", (F.col("known") + F.coalesce("also", F.lit(0))).alias("n_known"),
+            for first, hashes, endings, at in _tokens(batch.column(3)):
+                _, carried, previous, _, weighted, paired = model.value.scores(hashes, endings, at)
+                rows, held = (batch.column(i).slice(first, len(at) - 1).to_numpy(zero_copy_only=False) for i in (0, 2))
+                left = np.flatnonzero(~paired)
+                text = np.searchsorted(at, left, "right") - 1
+                pair = W.mix(previous[left] * np.uint64(3) ^ hashes[left])
+                key = np.where(carried[left], pair, hashes[left])
+                after = np.where(carried[left], np.uint64(0), previous[left] | np.uint64(1))
+                yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), pa.array(after.view(np.int64)), pa.array(rows[text]),
+                                                  pa.array(weighted[left].astype(np.float32)), pa.array(~held[text].astype(bool))],
+                                                 names=["key", "after", "row", "weighted", "learn"])
+
+    # A rare word is its own key, with the word before it in ``after``; any other pair is one key.
+    keyed = rows.select(F.xxhash64("doc_id", "held_out", "text").alias("row"), "doc_id", "held_out", "text")
+    asked = (keyed.mapInArrow(ask, "key long, after long, row long, weighted float, learn boolean")
+             .repartition("key").sortWithinPartitions("key", "after"))
+    learnt = F.sum(F.col("learn").cast("long"))
+    rare = F.col("after") != 0
+    more = (asked.withColumn("times", learnt.over(Window.partitionBy("key", "after"))).withColumn("n", learnt.over(Window.partitionBy("key")))
+            .select("row", F.log1p(F.col("times") * F.exp(-F.col("weighted") - F.when(rare, F.log(F.col("n") + 1.0)).otherwise(0.0))).alias("pair"),
+                    F.when(rare, F.log(F.col("n") + 1.0)).alias("word"), F.when(rare, F.log(F.col("n") + F.lit(rare_weight))).alias("state"),
+                    (rare & (F.col("n") > 0)).cast("long").alias("known"))
+            .groupBy("row").agg(F.sum("pair").alias("pairs"), F.coalesce(F.sum("word"), F.lit(0.0)).alias("words"),
+                                F.coalesce(F.sum("state"), F.lit(0.0)).alias("states"), F.sum("known").alias("also")))
+    # Equal rows share a key, so their sums hold each of them once.
+    alike = F.count("*").over(Window.partitionBy("row"))
+    scored = keyed.mapInArrow(sum_up, f"row long, doc_id {dict(rows.dtypes)['doc_id']}, held_out boolean, n_tokens long, known long, "
+                                      "plain double, learnt double").withColumn("alike", alike)
+    part = lambda name: F.coalesce(F.col(name) / F.col("alike"), F.lit(0.0))
+    return scored.join(more, "row", "left").select(
+        "doc_id", "held_out", "n_tokens", (F.col("known") + part("also").cast("long")).alias("n_known"),
         F.lit(n).cast("long").alias("train_tokens"),
-        (F.col("plain") + more - F.col("n_tokens") * float(np.log10(n + v + 1))).alias("base_score"),
-        (F.col("learnt") + more).alias("score"))
+        (F.col("plain") + part("words") / float(np.log(10)) - F.col("n_tokens") * float(np.log10(n + v + 1))).alias("base_score"),
+        ((F.col("learnt") + part("pairs") + part("words") - part("states")) / float(np.log(10))).alias("score"))
 
 
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:
