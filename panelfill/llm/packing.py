@@ -1,9 +1,9 @@
 """Packing tokenized documents into as few fixed-length sequences as possible.
 
-Bin completion: take the longest piece left and search for a filling that
-leaves little room beside it.  The search starts from the best-fit filling and
-looks at a bounded number of others, with longer pieces first.  Pieces of one
-length are alike, so a filling is used as often as its pieces last.
+Bin completion by branch and bound: take the longest piece left and search
+for the filling that leaves the least room beside it, starting from the
+best-fit one.  Pieces of one length are alike, so a filling is used as often as
+its pieces last.
 """
 
 from __future__ import annotations
@@ -24,47 +24,43 @@ from .tokens import encoder, read_definition
 CAPACITY = 2048
 #: Pieces packed together.  A group wastes about one sequence, so larger groups gain nothing that counts.
 GROUP = 50_000
-#: Fillings looked at for one sequence after the best-fit one.
-BRANCHES = 48
+#: Pieces tried for one sequence before the best filling so far is taken.
+NODES = 2000
 
 
-def _best_filling(left: np.ndarray, room: int) -> list[int]:
-    """Lengths whose sum comes closest to ``room`` without exceeding it."""
+def _best_filling(left: np.ndarray, room: int, nodes: int = NODES) -> list[int]:
+    """Lengths whose sum comes closest to ``room`` without exceeding it; ``left`` has the pieces left by length.
+
+    The search goes depth-first, longer pieces first, so that its first filling
+    is the best-fit one.  It gives up a branch where all pieces that may still
+    follow could not leave less room than the best filling so far.  Of the
+    last piece of a filling only the longest that fits is tried: a filling with
+    a shorter one is dominated by it.
+    """
     sizes = np.flatnonzero(left[:room + 1])
-    if not len(sizes):
-        return []
-    below = np.zeros(room + 1, np.int64)
-    below[sizes] = sizes
-    below = np.maximum.accumulate(below)
-
-    best, rest, used = [], room, {}
-    while rest and (a := int(below[rest])):
-        while a and left[a] <= used.get(a, 0):
-            a = int(below[a - 1])
-        if not a:
-            break
-        best.append(a)
-        used[a] = used.get(a, 0) + 1
-        rest -= a
-    waste, branches = rest, 0
-    stack = [([], room)]
-    while stack and waste and branches < BRANCHES:
-        chosen, rest = stack.pop(0)
-        branches += 1
-        top = chosen[-1] if chosen else rest
-        firsts = sizes[(sizes <= min(top, rest))]
-        if not len(firsts):
+    longest = np.zeros(room + 1, np.int64)
+    longest[sizes] = sizes
+    longest = np.maximum.accumulate(longest).tolist()
+    within = np.cumsum(np.arange(room + 1) * left[:room + 1]).tolist()
+    smallest = int(sizes[0]) if len(sizes) else room + 1
+
+    best, waste = [], room
+    # A branch: the pieces chosen, the room beside them, and the longest piece that may follow.
+    stack = [((), room, longest[room])]
+    while stack and waste and nodes:
+        chosen, rest, piece = stack.pop()
+        while piece and chosen.count(piece) >= left[piece]:
+            piece = longest[piece - 1]
+        if not piece or rest - within[piece] >= waste:
             continue
-        seconds = np.minimum(below[rest - firsts], firsts)
-        taken = np.array([chosen.count(int(x)) for x in firsts]) if chosen else 0
-        firsts_ok = left[firsts] > taken
-        total = np.where(firsts_ok, firsts + np.where((seconds == firsts) & (left[firsts] < taken + 2), 0, seconds), 0)
-        at = len(total) - 1 - int(np.argmax(total[::-1]))
-        if rest - total[at] < waste:
-            pair = [int(firsts[at])] + ([int(seconds[at])] if total[at] > firsts[at] else [])
-            if all(left[x] >= (chosen + pair).count(x) for x in pair):
-                best, waste = chosen + pair, int(rest - total[at])
-        stack += [(chosen + [int(a)], rest - int(a)) for a in firsts[firsts_ok][::-1][:BRANCHES] if rest - a >= sizes[0]]
+        nodes -= 1
+        after = rest - piece
+        if after < waste:
+            best, waste = [*chosen, piece], after
+        if rest >= 2 * smallest:  # otherwise this is the last piece, and a shorter one is dominated
+            stack.append((chosen, rest, longest[piece - 1]))
+        if after >= smallest:
+            stack.append(((*chosen, piece), after, longest[min(piece, after)]))
     return best
 
 
