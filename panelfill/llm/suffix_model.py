@@ -39,7 +39,7 @@ PRIOR = 8.0
 #: Words and word pairs with at least this share of the tokens are counted in the tasks, not by the shuffle.
 CARRIED_SHARE = 1e-6
 #: A word that occurs n times weighs the distribution above it as WEIGHT * n ** POWER occurrences.
-WEIGHT, POWER = 2.0, 0.7
+WEIGHT, POWER = 2.0, 0.85
 
 END = np.uint64(0x5D0C1E7DE57A9B31)
 
