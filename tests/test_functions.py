@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+import time
 
 from pyspark.sql import functions as F
 
 from panelfill.functions import (base_name, flag_value, is_number_text, null_aware_delta, parse_value,
                                  percent_change, published_name, row_key, run_stamp, submission_month,
                                  to_publish_value)
-from panelfill.sources.audit_logs import audit_cells, audit_layout
+from panelfill.sources.audit_logs import audit_cells, audit_layout, read_audit_logs
 
 
 def test_parse_value_numbers_flags_and_junk(spark):
@@ -81,6 +82,19 @@ def test_audit_layouts(spark):
     assert cells[3] == []
 
 
+def _long_log(spark, n=6000):
+    """One made-up vertical audit file; cutting it anew for each of its cells takes minutes."""
+    content = "".join(f",0\n0,DAA{i:08d}\n1,KPI_GB_Tot_IP\n2,{i}\n" for i in range(n))
+    return spark.createDataFrame([(1, "imputed_values_2022_07_01_2024_14_48_20.csv", content)], "log_id bigint, file_name string, content string")
+
+
+def test_long_audit_file_is_read_in_linear_time(spark):
+    begun = time.monotonic()
+    got = read_audit_logs(_long_log(spark)).select("position", "entity_id", "value").collect()
+    assert time.monotonic() - begun < 60
+    assert sorted(tuple(r) for r in got) == [(i + 1, f"DAA{i:08d}", i) for i in range(6000)]
+
+
 def test_union_unpivot_and_priority(spark):
     from panelfill.operators.panel import union_batches, unpivot_cells
     from panelfill.operators.reports import priority_order
