@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from panelfill.functions import (base_name, flag_value, is_number_text, null_aware_delta, parse_value,
                                  percent_change, published_name, row_key, run_stamp, submission_month,
                                  to_publish_value)
+from panelfill.operators.history import run_catalog
 from panelfill.sources.audit_logs import audit_cells, audit_layout, read_audit_logs
 
 
@@ -95,6 +96,16 @@ def test_long_audit_file_is_read_in_linear_time(spark):
     assert sorted(tuple(r) for r in got) == [(i + 1, f"DAA{i:08d}", i) for i in range(6000)]
 
 
+POSTS = "log_id bigint, don_code string, kpicode string, status int, posted_at timestamp_ntz"
+
+
+def test_long_audit_file_is_counted_in_linear_time(spark):
+    begun = time.monotonic()
+    got = run_catalog(_long_log(spark), spark.createDataFrame([], POSTS)).collect()
+    assert time.monotonic() - begun < 60
+    assert [(r["layout"], r["n_logged"], r["n_sent"]) for r in got] == [("vertical", 6000, 0)]
+
+
 def test_union_unpivot_and_priority(spark):
     from panelfill.operators.panel import union_batches, unpivot_cells
     from panelfill.operators.reports import priority_order
