@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from panelfill.functions import (base_name, flag_value, is_number_text, null_aware_delta, parse_value,
                                  percent_change, published_name, row_key, run_stamp, submission_month,
                                  to_publish_value)
-from panelfill.operators.history import run_catalog
+from panelfill.operators.history import audit_log_mismatches, run_catalog
 from panelfill.sources.audit_logs import audit_cells, audit_layout, read_audit_logs
 
 
@@ -106,6 +106,14 @@ def test_long_audit_file_is_counted_in_linear_time(spark):
     assert [(r["layout"], r["n_logged"], r["n_sent"]) for r in got] == [("vertical", 6000, 0)]
 
 
+def test_long_audit_file_is_compared_in_linear_time(spark):
+    posts = spark.createDataFrame([(1, f"DAA{i:08d}", "KPI_GB_Tot_IP", 200, None) for i in range(1, 6001)], POSTS)
+    begun = time.monotonic()
+    got = audit_log_mismatches(_long_log(spark), posts).collect()
+    assert time.monotonic() - begun < 60
+    assert sorted((r["entity_id"], r["kind"]) for r in got) == [("DAA00000000", "logged_not_sent"), ("DAA00006000", "sent_not_logged")]
+
+
 def test_union_unpivot_and_priority(spark):
     from panelfill.operators.panel import union_batches, unpivot_cells
     from panelfill.operators.reports import priority_order
