@@ -114,3 +114,18 @@ def test_changelog_reads_only_the_buckets_asked_for(spark, tmp_path):
     assert rows.count() < 40
     filters = re.findall(r"PartitionFilters: \[(.*?)\]", rows._jdf.queryExecution().executedPlan().toString())
     assert filters and all("bucket" in f for f in filters)
+
+
+def test_changelog_merges_batches_and_counts_a_replayed_batch_once(spark, tmp_path):
+    log = Changelog(str(tmp_path / "log"), ["k"], compact_every=2, merge=lambda rows: rows.groupBy("k").agg(F.sum("n").alias("n")))
+    log.schema = spark.createDataFrame([], "k string, n bigint").schema
+    assert log.latest(spark).collect() == []
+    for batch_id in (0, 1, 1, 2, 2, 3, 3):
+        log.append(spark.createDataFrame([("a", 1), (f"b{batch_id}", 10)], "k string, n bigint"), batch_id)
+    (tmp_path / "log" / "batch_id=4" / "attempt=stopped").mkdir(parents=True)
+    assert sorted(tuple(r) for r in log.latest(spark).collect()) == [("a", 4), ("b0", 10), ("b1", 10), ("b2", 10), ("b3", 10)]
+
+
+def test_outbox_stream_holds_its_cells_only_in_the_changelog(spark, small, tmp_path):
+    stream_jobs.stream_publish_outbox(spark, small, out=str(tmp_path))
+    assert (tmp_path / "checkpoint_values" / "commits").exists() and not (tmp_path / "checkpoint_values" / "state").exists()
