@@ -129,3 +129,8 @@ def test_changelog_merges_batches_and_counts_a_replayed_batch_once(spark, tmp_pa
 def test_outbox_stream_holds_its_cells_only_in_the_changelog(spark, small, tmp_path):
     stream_jobs.stream_publish_outbox(spark, small, out=str(tmp_path))
     assert (tmp_path / "checkpoint_values" / "commits").exists() and not (tmp_path / "checkpoint_values" / "state").exists()
+
+
+def test_panel_stream_holds_its_cells_only_in_the_changelog(spark, small, tmp_path):
+    stream_jobs.stream_reported_panel(spark, small, out=str(tmp_path))
+    assert (tmp_path / "checkpoint" / "commits").exists() and not (tmp_path / "checkpoint" / "state").exists()
