@@ -11,8 +11,10 @@ Copies of one set are a single class throughout, so thousands of copies cost
 one signature.  In each table's bucket the most connected class is compared
 with the others.  Buckets that this leaves in several groups are split by
 further half keys, which more similar classes are more likely to share, until
-each part is small.  There all classes of different groups are compared, so the
-work grows with the classes and not with the pairs of a large group.
+each part is small.  There all classes of different groups are compared.  This
+brings nearly all links of large groups together at a cost that grows with the
+classes.  Then every pair that shares a table, is in two groups still and was
+not compared yet is compared too, so no bucket is too large for a link.
 """
 
 from __future__ import annotations
@@ -35,6 +37,8 @@ HALF = 4
 COLLECTIONS = 18
 #: Parts of a bucket with more classes than this are split further.
 SMALL_PART = 32
+#: The pairs of one half key are dealt over this many tasks.
+SHARES = 8
 
 _rng = np.random.default_rng(20)
 _SEEDS = _rng.integers(1, 1 << 63, 2 * HALF * COLLECTIONS, np.uint64) | np.uint64(1)
@@ -120,9 +124,8 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80, id
     shingle.  Words are cut at ASCII white space and A-Z is lower-cased.
     A text without words, or null, is linked with nothing.  A row without an
     id stands alone and is kept.  Ids are taken to be unique; exactly repeated
-    rows get the same result.  With ``complete`` every pair of classes that
-    shares a bucket and is not in one group yet is compared, which takes time by
-    the square of a large group's size.
+    rows get the same result.  ``complete`` leaves out the splitting of large
+    buckets and compares their pairs at once: the same groups, but more work.
     """
     spark = docs.sparkSession
     folder = new_run_folder(spark, "near_duplicates")
@@ -183,7 +186,27 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80, id
     fresh = save_table(pairs.select(F.col("node").alias("a"), "b").distinct().join(tried, ["a", "b"], "left_anti"), f"{folder}/tried_apart")
     found = save_table(confirmed(fresh), f"{folder}/links_apart")
     if not found.isEmpty():
-        groups = save_table(connected_components(links.union(found), f"{folder}/groups_all"), f"{folder}/labels_all")
+        links = links.union(found)
+        groups = save_table(connected_components(links, f"{folder}/groups_apart"), f"{folder}/labels_apart")
+
+    # The rest: pairs of one table that are in two groups still.  A pair comes from the first left half key that it shares.
+    labelled = buckets.select("key", "node").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    mixed = labelled.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
+    open_ = labelled.join(mixed.select("key"), "key", "left_semi").select("node", "component").distinct()
+    sides = (open_.join(classes.select("node", "n", "halves"), "node")
+             .select("node", "component", "n", F.slice("halves", 1, COLLECTIONS).alias("lefts"), F.slice("halves", COLLECTIONS + 1, COLLECTIONS).alias("rights")))
+    ones = save_table(sides, f"{folder}/open").select("*", F.posexplode("lefts").alias("at", "half"), F.pmod(F.xxhash64("node"), F.lit(SHARES)).alias("share"))
+    twos = ones.drop("share").withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1)).cast("array<bigint>"))).toDF(
+        "b", "other", "m", "lefts_b", "rights_b", "at", "half", "share")
+    equal = F.zip_with("lefts", "lefts_b", lambda x, y: x == y)
+    first = F.array_position(equal, True) == F.col("at") + 1
+    left = ones.join(twos, ["at", "half", "share"]).where(
+        (F.col("node") < F.col("b")) & (F.col("component") != F.col("other")) & (F.least("n", "m") * 100 >= F.greatest("n", "m") * percent)
+        & F.arrays_overlap("rights", "rights_b") & first)
+    left = left.select(F.col("node").alias("a"), "b").join(tried.union(fresh), ["a", "b"], "left_anti")
+    rest_links = save_table(confirmed(left), f"{folder}/links_rest")
+    if not rest_links.isEmpty():
+        groups = save_table(connected_components(links.union(rest_links), f"{folder}/groups_all"), f"{folder}/labels_all")
 
     named = classes.select("d1", "d2", "node").join(groups, "node", "left").select(
         "d1", "d2", F.coalesce("component", "node").alias("component"))

@@ -90,6 +90,20 @@ def test_large_groups_are_split_and_still_match_all_pairs(spark):
     assert sum(whole[k] == g for k, g in enumerate(group)) >= 0.98 * len(group)
 
 
+def test_splitting_large_groups_loses_no_link(spark, monkeypatch):
+    """Every group counts as large here, so splitting alone would part near texts."""
+    monkeypatch.setattr(near_duplicates, "SMALL_PART", 1)
+    texts = []
+    for k in range(20):  # made-up pairs of near texts, all from one passage but too far from each other's pairs
+        own = prose(2, 200).split()
+        for at in range(k % 30, 200, 30):
+            own[at] = f"new{k}"
+        texts += [own, [*own[:196], "another", "end", "of", f"text{k}"]]
+    table = spark.createDataFrame([(k, " ".join(t)) for k, t in enumerate(texts)], "doc_id long, text string")
+    got = {r.doc_id: r.component_id for r in near_duplicates.near_duplicate_groups(table, width=4).collect()}
+    assert got == {k: k - k % 2 for k in range(40)}
+
+
 def test_empty_tables_give_empty_results(spark, tmp_path):
     none = docs(spark, [])
     benchmark = spark.createDataFrame([], "item_id string, text string")
