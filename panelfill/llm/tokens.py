@@ -26,7 +26,8 @@ from tokenizers import Tokenizer
 CHUNK = 32768
 OVERLAP = 256
 #: Encoded pieces that a Python worker remembers; beyond that it starts afresh.
-REMEMBERED = 1_000_000
+#: A dictionary's table is two thirds full at 699,050 entries and would then grow fourfold.
+REMEMBERED = 650_000
 
 #: Text up to the next place where ASCII white space follows a visible character.
 _PIECE = re.compile(r"\s*\S+(?:[^\S \t-\r]\s*\S*)*|\s+")
