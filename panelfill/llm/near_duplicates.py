@@ -13,8 +13,13 @@ with the others.  Buckets that this leaves in several groups are split by
 further half keys, which more similar classes are more likely to share, until
 each part is small.  There all classes of different groups are compared.  This
 brings nearly all links of large groups together at a cost that grows with the
-classes.  Then every pair that shares a table, is in two groups still and was
-not compared yet is compared too, so no bucket is too large for a link.
+classes.  Then every pair that shares a table and is in two groups still is
+compared too, so no bucket is too large for a link.
+
+Full sets are only compared where short folds of them allow a link.  A fold has
+one bit per bin of shingles, set where the bin holds an odd number.  Two folds
+differ in at most as many bits as their sets differ in shingles, so a pair
+whose folds differ in more bits than a link allows is none, without exception.
 """
 
 from __future__ import annotations
@@ -25,7 +30,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelfill.session import new_run_folder, save_table
@@ -39,11 +44,13 @@ COLLECTIONS = 18
 SMALL_PART = 32
 #: The pairs of one half key are dealt over this many tasks.
 SHARES = 8
+#: Numbers of 64 bits in a fold.
+FOLD = 16
 
 _rng = np.random.default_rng(20)
 _SEEDS = _rng.integers(1, 1 << 63, 2 * HALF * COLLECTIONS, np.uint64) | np.uint64(1)
 
-_SIGNED = "doc_id long, n_shingles long, d1 long, d2 long, halves array<long>"
+_SIGNED = "doc_id long, n_shingles long, d1 long, d2 long, halves array<long>, fold array<long>"
 
 
 def _distinct(runs: np.ndarray) -> tuple[np.ndarray, int, int]:
@@ -52,6 +59,22 @@ def _distinct(runs: np.ndarray) -> tuple[np.ndarray, int, int]:
     return own, int(W.mix(own).sum(dtype=np.uint64).view(np.int64)), int((own * own + (own >> np.uint64(7))).sum(dtype=np.uint64).view(np.int64))
 
 
+def _fold(own: np.ndarray) -> np.ndarray:
+    """Whether each of 64 * FOLD bins holds an odd number of the set's members, as bits."""
+    bins = (own >> np.uint64(32)) % np.uint64(64 * FOLD)
+    return np.packbits((np.bincount(bins.astype(np.int64), minlength=64 * FOLD) & 1).astype(np.uint8)).view(np.int64)
+
+
+def _lists(table: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(pa.array(np.arange(0, table.size + 1, table.shape[1], np.int32)), pa.array(table.ravel()))
+
+
+def _may_link(fold: Column, other: Column, n: Column, m: Column, percent: int) -> Column:
+    """False only for sets of ``n`` and ``m`` members that cannot be linked, by their sizes or folds."""
+    differ = reduce(Column.__add__, [F.bit_count(fold[i].bitwiseXOR(other[i])) for i in range(FOLD)])
+    return (F.least(n, m) * 100 >= F.greatest(n, m) * percent) & (differ * (100 + percent) <= (n + m) * (100 - percent))
+
+
 def _shingles(texts: pa.Array, width: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     for first, _, data, bounds in W.slices(texts):
         starts, ends, before = W.word_bounds(data, bounds)
@@ -64,6 +87,7 @@ def _sign(width: int):
         for batch in batches:
             sizes, ones, twos = (np.zeros(len(batch), np.int64) for _ in range(3))
             halves = np.zeros((len(batch), 2 * COLLECTIONS), np.uint64)
+            folds = np.zeros((len(batch), FOLD), np.int64)
             for first, runs, at in _shingles(batch.column(1), width):
                 full = np.flatnonzero(np.diff(at))
                 if not len(full):
@@ -75,11 +99,9 @@ def _sign(width: int):
                 halves[first + full] = key
                 for i in full:
                     own, ones[first + i], twos[first + i] = _distinct(runs[at[i]:at[i + 1]])
-                    sizes[first + i] = len(own)
-            lists = pa.ListArray.from_arrays(pa.array(np.arange(0, halves.size + 1, 2 * COLLECTIONS, np.int32)),
-                                             pa.array(halves.view(np.int64).ravel()))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes), pa.array(ones), pa.array(twos), lists],
-                                             names=["doc_id", "n_shingles", "d1", "d2", "halves"])
+                    sizes[first + i], folds[first + i] = len(own), _fold(own)
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes), pa.array(ones), pa.array(twos), _lists(halves.view(np.int64)), _lists(folds)],
+                                             names=["doc_id", "n_shingles", "d1", "d2", "halves", "fold"])
     return sign
 
 
@@ -133,7 +155,7 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80, id
     signed = save_table(texts.mapInArrow(_sign(width), _SIGNED), f"{folder}/signed")
 
     classes = save_table(signed.where("doc_id is not null and n_shingles > 0").groupBy("d1", "d2")
-                         .agg(F.min("doc_id").alias("node"), F.first("n_shingles").alias("n"), F.first("halves").alias("halves")),
+                         .agg(F.min("doc_id").alias("node"), F.first("n_shingles").alias("n"), F.first("halves").alias("halves"), F.first("fold").alias("fold")),
                          f"{folder}/classes")
     halves = classes.select("node", "d1", "n", F.posexplode("halves").alias("at", "half"))
     twice = halves.groupBy("at", "half").agg(F.count("*").alias("uses")).where("uses > 1").drop("uses")
@@ -149,6 +171,8 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80, id
     sets = save_table(texts.join(candidates, "doc_id").select("doc_id", "text", "d1")
                       .mapInArrow(_sets(width), "node long, members binary").dropDuplicates(["node"]), f"{folder}/sets")
 
+    folds = classes.select("node", "n", "fold")
+
     def confirmed(pairs: DataFrame) -> DataFrame:
         full = (pairs.join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b").select("a", "b", "x", "y"))
         return full.mapInArrow(_compare(percent), "a long, b long")
@@ -157,10 +181,11 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80, id
     weight = buckets.groupBy("node").agg(F.sum("size").alias("weight"))
     hubs = (buckets.join(weight, "node").groupBy("key")
             .agg(F.max(F.struct("weight", F.xxhash64("node").alias("h"), "node")).alias("top")).select("key", F.col("top.node").alias("hub")))
-    tried = save_table(buckets.join(hubs, "key").where("node != hub")
-                       .select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")).distinct(),
-                       f"{folder}/tried")
-    links = save_table(confirmed(tried), f"{folder}/links")
+    tried = (buckets.join(hubs, "key").where("node != hub")
+             .select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")).distinct()
+             .join(folds.toDF("a", "n", "fold"), "a").join(folds.toDF("b", "m", "other"), "b")
+             .where(_may_link(F.col("fold"), F.col("other"), F.col("n"), F.col("m"), percent)).select("a", "b"))
+    links = save_table(confirmed(save_table(tried, f"{folder}/tried")), f"{folder}/links")
     groups = save_table(connected_components(links, f"{folder}/groups"), f"{folder}/labels")
 
     # Buckets that still hold several groups are split by one more half key at a time, until their parts are small.
@@ -180,30 +205,31 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80, id
                 .select(F.xxhash64("key", half).alias("key"), "turn", "node", "n", "component"))
     else:  # equal in every half key
         parts.append(rest)
-    apart = reduce(DataFrame.union, parts).select("key", "node", "n", "component")
-    pairs = apart.join(apart.toDF("key", "b", "m", "other"), "key").where(
-        (F.col("node") < F.col("b")) & (F.col("component") != F.col("other")) & (F.least("n", "m") * 100 >= F.greatest("n", "m") * percent))
-    fresh = save_table(pairs.select(F.col("node").alias("a"), "b").distinct().join(tried, ["a", "b"], "left_anti"), f"{folder}/tried_apart")
+    apart = reduce(DataFrame.union, parts).select("key", "node", "component").join(folds, "node").select("key", "node", "component", "n", "fold")
+    crossing = (F.col("component") != F.col("other")) & _may_link(F.col("fold"), F.col("fold_b"), F.col("n"), F.col("m"), percent)
+    pairs = apart.join(apart.toDF("key", "b", "other", "m", "fold_b"), "key").where((F.col("node") < F.col("b")) & crossing)
+    fresh = save_table(pairs.select(F.col("node").alias("a"), "b").distinct(), f"{folder}/tried_apart")
     found = save_table(confirmed(fresh), f"{folder}/links_apart")
     if not found.isEmpty():
         links = links.union(found)
         groups = save_table(connected_components(links, f"{folder}/groups_apart"), f"{folder}/labels_apart")
 
-    # The rest: pairs of one table that are in two groups still.  A pair comes from the first left half key that it shares.
+    # The rest: pairs of one table that are in two groups still.  They share a left half key, and one of them at least is
+    # outside of the half key's largest group.
     labelled = buckets.select("key", "node").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     mixed = labelled.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
     open_ = labelled.join(mixed.select("key"), "key", "left_semi").select("node", "component").distinct()
-    sides = (open_.join(classes.select("node", "n", "halves"), "node")
-             .select("node", "component", "n", F.slice("halves", 1, COLLECTIONS).alias("lefts"), F.slice("halves", COLLECTIONS + 1, COLLECTIONS).alias("rights")))
-    ones = save_table(sides, f"{folder}/open").select("*", F.posexplode("lefts").alias("at", "half"), F.pmod(F.xxhash64("node"), F.lit(SHARES)).alias("share"))
-    twos = ones.drop("share").withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1)).cast("array<bigint>"))).toDF(
-        "b", "other", "m", "lefts_b", "rights_b", "at", "half", "share")
-    equal = F.zip_with("lefts", "lefts_b", lambda x, y: x == y)
-    first = F.array_position(equal, True) == F.col("at") + 1
-    left = ones.join(twos, ["at", "half", "share"]).where(
-        (F.col("node") < F.col("b")) & (F.col("component") != F.col("other")) & (F.least("n", "m") * 100 >= F.greatest("n", "m") * percent)
-        & F.arrays_overlap("rights", "rights_b") & first)
-    left = left.select(F.col("node").alias("a"), "b").join(tried.union(fresh), ["a", "b"], "left_anti")
+    sides = save_table(open_.join(classes, "node").select("node", "component", "n", "fold", F.slice("halves", 1, COLLECTIONS).alias("lefts")), f"{folder}/open")
+    ones = sides.select("node", "component", "n", "fold", F.posexplode("lefts").alias("at", "half"))
+    largest = (ones.groupBy("at", "half", "component").agg(F.count("*").alias("members"))
+               .groupBy("at", "half").agg(F.max(F.struct("members", "component")).alias("top"), F.count("*").alias("groups"))
+               .where("groups > 1").select("at", "half", F.col("top.component").alias("top")))
+    ones = ones.join(largest, ["at", "half"])
+    outside = ones.where("component != top").withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1))))
+    twos = ones.select("at", "half", F.pmod(F.xxhash64("node"), F.lit(SHARES)).cast("int").alias("share"), F.col("node").alias("b"),
+                       F.col("component").alias("other"), F.col("n").alias("m"), F.col("fold").alias("fold_b"))
+    left = outside.join(twos, ["at", "half", "share"]).where(((F.col("other") == F.col("top")) | (F.col("node") < F.col("b"))) & crossing)
+    left = save_table(left.select(F.least("node", "b").alias("a"), F.greatest("node", "b").alias("b")).distinct(), f"{folder}/tried_rest")
     rest_links = save_table(confirmed(left), f"{folder}/links_rest")
     if not rest_links.isEmpty():
         groups = save_table(connected_components(links.union(rest_links), f"{folder}/groups_all"), f"{folder}/labels_all")

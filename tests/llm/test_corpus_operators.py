@@ -53,6 +53,25 @@ def test_near_duplicates_match_brute_force(spark):
     assert {i: r.n_shingles for i, r in got.items()} == {i: len(s) for i, s in sets.items()}
 
 
+def test_similar_texts_below_the_threshold_cost_no_full_comparison(spark, monkeypatch, tmp_path):
+    """Made-up texts that share their first 160 of 200 words: many pairs share a table, but their folds rule out a link."""
+    monkeypatch.setattr(near_duplicates, "new_run_folder", lambda spark, job: str(tmp_path / job))
+    rows = [(i, f"{prose(1, 160)} {' '.join(f'own{i}x{k}' for k in range(40))}") for i in range(40)]
+    got = near_duplicates.near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string"), width=4)
+    assert {r.doc_id: r.component_id for r in got.collect()} == {i: i for i, _ in rows}
+    compared = [spark.read.parquet(str(path)).count() for path in (tmp_path / "near_duplicates").glob("tried*")]
+    assert sum(compared) < len(rows)
+
+
+def test_folds_differ_in_no_more_bits_than_sets_in_members():
+    rng = np.random.default_rng(5)
+    pool = rng.integers(0, 1 << 63, 3000, np.uint64)
+    for size in (1, 40, 900, 3000):
+        a, b = (np.unique(rng.choice(pool, size)) for _ in range(2))
+        bits = sum(int(x).bit_count() for x in (near_duplicates._fold(a) ^ near_duplicates._fold(b)).view(np.uint64))
+        assert bits <= len(np.setxor1d(a, b)) and not (near_duplicates._fold(a) ^ near_duplicates._fold(a)).any()
+
+
 def test_near_duplicates_of_odd_rows(spark):
     assert near_duplicates.drop_near_duplicates(odd_docs(spark)).count() == 9
     assert near_duplicates.near_duplicate_groups(spark.createDataFrame([], DOCS)).count() == 0
