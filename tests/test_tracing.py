@@ -7,7 +7,7 @@ from decimal import Decimal
 
 from panelfill.operators.history import published_estimate_errors
 from panelfill.operators.publish import latest_run, undo_requests
-from panelfill.operators.replay import replay_past_runs
+from panelfill.operators.replay import replay_past_runs, rule_events
 from panelfill.operators.tracing import current_records, trend_breakdown, value_lineage
 from panelfill.sources.codebook import IndicatorClasses
 
@@ -51,6 +51,14 @@ def test_replayed_runs_know_only_what_came_before_them(spark):
                    7: (None, None, "missing", "same"), 8: (None, None, "override", "same"), 9: unknown, 10: unknown, 11: unknown}
 
 
+def test_landed_values_become_inputs_of_wanted_cells_only(spark):
+    wanted = [("R", 2023)]
+    cells = spark.createDataFrame([("E1", "R", 2021, 5.0, wanted), ("E1", "G", 2022, 7.0, wanted), ("E1", "KPI_WasSubmitted", 2023, 1.0, wanted)],
+                                  "entity_id string, indicator string, period int, value double, wanted array<struct<indicator:string,target:int>>")
+    got = sorted(tuple(r) for r in rule_events(cells, CLASSES, wanted="wanted").select("indicator", "target", "slot", "value").collect())
+    assert got == [("R", 2023, "submitted", 1.0), ("R", 2023, "v2", 5.0)]
+
+
 def test_undo_restores_what_was_public_before_the_run(spark):
     posts = spark.createDataFrame([(k, *row, 2023, status) for k, (*row, status) in enumerate([
         (1, at(1), "A_IP", "E", "1", "NSI", 200), (2, at(5), "A_IP", "E", "2", "I", 200), (2, at(6), "A_IP", "E", "3", "I", 200),
