@@ -8,7 +8,7 @@ import re
 
 from panelfill.operators.backtest import imputation_backtest
 from panelfill.operators.positions import with_positions
-from panelfill.operators.replay import daily_values, weekly_recalculation
+from panelfill.operators.replay import daily_values, target_versions, weekly_recalculation
 from panelfill.plans import jobs, runs
 from panelfill.sources.codebook import IndicatorClasses
 
@@ -42,6 +42,14 @@ def test_weekly_recalculation_with_a_late_and_a_revised_value(spark):
     assert weekly_recalculation(daily.where("not has_target"), entities, CLASSES, 2023).count() == 0
 
 
+def test_versions_stay_spread_over_all_partitions(spark):
+    rows = [(k, "KpiValue", f"E{k}", "R", 2022.0, "1", dt.datetime(2024, 1, 1)) for k in range(50)]
+    daily = daily_values(spark.createDataFrame(rows, VALUES), CLASSES.imputable, 2023)
+    entities = spark.createDataFrame([(f"E{k}",) for k in range(50)], "entity_id string")
+    versions = target_versions(daily, entities, CLASSES, 2023, dt.date(2024, 1, 1))
+    assert versions.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_last_date_equals_the_prepared_target_year(spark, small):
     last = {}
     for r in sorted(jobs.weekly_recalculation(spark, small).collect(), key=lambda r: r.run_date):
