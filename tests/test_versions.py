@@ -7,6 +7,7 @@ import random
 import re
 
 from panelfill.operators.backtest import imputation_backtest
+from panelfill.operators.history import duplicate_landings
 from panelfill.operators.positions import with_positions
 from panelfill.operators.replay import daily_values, target_versions, weekly_recalculation
 from panelfill.plans import jobs, runs
@@ -50,6 +51,16 @@ def test_versions_stay_spread_over_all_partitions(spark):
     assert versions.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def test_repeated_landings_are_counted_in_three_shuffles(spark, capsys):
+    landed = [("E1", 2022.0, "1"), ("E1", 2022.0, "1"), ("E1", 2022.0, "2"), ("E1", 2023.0, None), ("E2", 2022.0, "1"), (None, 2022.0, "1")]
+    rows = [(k, "KpiValue", e, "R", year, v, dt.datetime(2024, 1, 1)) for k, (e, year, v) in enumerate(landed)]
+    found = duplicate_landings(spark.createDataFrame(rows, VALUES))
+    assert [tuple(r) for r in found.collect()] == [("KpiValue", "R", 6, 5, 1, 4, "E1", 4)]
+    capsys.readouterr()
+    duplicate_landings(spark.createDataFrame(rows, VALUES)).explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 3
+
+
 def test_last_date_equals_the_prepared_target_year(spark, small):
     last = {}
     for r in sorted(jobs.weekly_recalculation(spark, small).collect(), key=lambda r: r.run_date):
