@@ -199,3 +199,9 @@ def test_value_jumps(spark):
     got = {r["entity_id"]: r["ratio"] for r in rec.value_jumps(diff).collect()}
     assert set(got) == {e for e, *_rest, flagged in cases if flagged}
     assert got["J1"] == pytest.approx(1000 / 99) and got["J4"] == 0.0 and got["J5"] is None
+
+
+def test_fill_inputs_stay_in_all_partitions(spark, inputs):
+    entities, observations = inputs
+    filled = imp.fill_inputs(entities, observations, CLASSES, [2022])
+    assert filled.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
