@@ -15,6 +15,7 @@ from panelfill.operators import publish as pub
 from panelfill.operators import reconcile as rec
 from panelfill.operators.prepare import prepare_target_year
 from panelfill.sources.codebook import IndicatorClasses
+from panelfill.sources.observations import scan_numbers
 from panelfill.spec import DEFAULT_SPEC
 
 N = None
@@ -205,3 +206,19 @@ def test_fill_inputs_stay_in_all_partitions(spark, inputs):
     entities, observations = inputs
     filled = imp.fill_inputs(entities, observations, CLASSES, [2022])
     assert filled.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_numbers_are_grouped_by_one_short_key(spark):
+    landed = spark.createDataFrame(
+        [(1, "KpiValue", "A", "y", 2021.0, "1", 1), (2, "KpiValue", "A", "y", 2021.0, "2", 2), (3, "KpiValue", "A", "x", 2023.0, "3", 1),
+         (4, "KpiImputedValue", "A", "x", 2023.0, "4", 1), (5, "KpiImputedValue", "B", "x", 2021.0, None, 1), (6, "KpiValue", "B", "z", 2021.0, "5", 1),
+         (7, "KpiValue", "B", "x", 2022.0, "6", 1), (8, "Other", "B", "x", 2021.0, "7", 1), (9, "KpiValue", None, "x", 2021.0, "8", 1)],
+        "row_id long, endpoint string, doncode string, kpi_code string, kpi_year double, value string, day int"
+    ).withColumn("fetched_at", F.make_timestamp_ntz(F.lit(2024), F.lit(1), "day", F.lit(0), F.lit(0), F.lit(0)))
+    numbers = scan_numbers(landed, ["KpiValue", "KpiImputedValue"], ["x", "y", "x"], [2023, 2021])
+    assert {tuple(r) for r in numbers.collect()} == {
+        ("KpiValue", "A", 2021, "y", 2.0), ("KpiValue", "A", 2023, "x", 3.0), ("KpiImputedValue", "A", 2023, "x", 4.0),
+        ("KpiImputedValue", "B", 2021, "x", None)}
+    keys = numbers._jdf.queryExecution().optimizedPlan().toString().split("Aggregate [", 1)[1].split("]", 1)[0]
+    assert keys.count(",") == 1
+    assert scan_numbers(landed, ["KpiValue"], [], [2021]).count() == 0
